@@ -46,36 +46,65 @@ def _seconds_with_fraction(whole: Column, micros_text: Column) -> Column:
     return F.when(whole.cast("int") < 60, secs)
 
 
+def event_time_parts(text: Column) -> tuple[Column, Column]:
+    """``(ok, parts)``: whether the trimmed text has the event-time shape, and its fields."""
+    t = F.trim(text)
+    return t.rlike(EVENT_TIME_PATTERN), F.split(t, "[-. ]")
+
+
+def event_time_from_parts(ok: Column, parts: Column) -> Column:
+    """Build the event time from :func:`event_time_parts` (null unless ``ok``).
+
+    Computing the parts once in a projection below this expression keeps the
+    split from being re-evaluated for every field.
+    """
+    months = F.lit("".join(MONTH_ABBREVIATIONS))
+    pos = F.instr(months, F.upper(F.get(parts, 1)))
+    year_text = F.get(parts, 2)
+    year = F.when(F.length(year_text) == 2, year_text.cast("int") + 2000) \
+        .otherwise(year_text.cast("int"))
+    hour12 = F.get(parts, 3).cast("int")
+    pm = F.upper(F.get(parts, 7)) == "PM"
+    hour = F.when((hour12 >= 1) & (hour12 <= 12),
+                  F.pmod(hour12, F.lit(12)) + F.when(pm, 12).otherwise(0))
+    micros = F.rpad(F.substring(F.get(parts, 6), 1, 6), 6, "0")
+    secs = _seconds_with_fraction(F.get(parts, 5), micros)
+    return F.when(ok & (F.pmod(pos, F.lit(3)) == 1), F.try_make_timestamp_ntz(
+        year, ((pos + 2) / 3).cast("int"), F.get(parts, 0).cast("int"), hour,
+        F.get(parts, 4).cast("int"), secs))
+
+
 def event_time(text: Column) -> Column:
     """Parse ``dd-MON-yy hh.mm.ss.fffffffff AM`` (or a four-digit year).
 
     Month and AM/PM may be in any case, two-digit years are 20yy, the 12-hour
     clock runs 01-12 and the fraction is truncated to microseconds.
     """
+    return event_time_from_parts(*event_time_parts(text))
+
+
+def ping_time_parts(text: Column) -> tuple[Column, Column]:
+    """``(ok, parts)``: whether the trimmed text has the ping-time shape, and its fields."""
     t = F.trim(text)
-    ok = t.rlike(EVENT_TIME_PATTERN)
-    day = _group(t, EVENT_TIME_PATTERN, 1).cast("int")
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-                             F.upper(_group(t, EVENT_TIME_PATTERN, 2))).cast("int")
-    year_text = _group(t, EVENT_TIME_PATTERN, 3)
-    year = F.when(F.length(year_text) == 2, year_text.cast("int") + 2000) \
-        .otherwise(year_text.cast("int"))
-    hour12 = _group(t, EVENT_TIME_PATTERN, 4).cast("int")
-    pm = F.upper(_group(t, EVENT_TIME_PATTERN, 8)) == "PM"
-    hour = F.when((hour12 >= 1) & (hour12 <= 12),
-                  F.pmod(hour12, F.lit(12)) + F.when(pm, 12).otherwise(0))
-    minute = _group(t, EVENT_TIME_PATTERN, 5).cast("int")
-    micros = F.rpad(F.substring(_group(t, EVENT_TIME_PATTERN, 7), 1, 6), 6, "0")
-    secs = _seconds_with_fraction(_group(t, EVENT_TIME_PATTERN, 6), micros)
-    return F.when(ok & (month > 0),
-                  F.try_make_timestamp_ntz(year, month, day, hour, minute, secs))
+    return t.rlike(PING_TIME_PATTERN), F.split(t, "[- :]")
 
 
 def _ping_parts(text: Column):
-    t = F.trim(text)
-    ok = t.rlike(PING_TIME_PATTERN)
-    parts = [_group(t, PING_TIME_PATTERN, i) for i in range(1, 8)]
-    return ok, parts
+    ok, parts = ping_time_parts(text)
+    return ok, [F.get(parts, i) for i in range(7)]
+
+
+def ping_time_from_parts(ok: Column, parts: Column, suffix: str = "fraction") -> Column:
+    """Build the ping time from :func:`ping_time_parts` (null unless ``ok``)."""
+    y, mo, d, h, mi, s, nn = [F.get(parts, i) for i in range(7)]
+    frac = F.concat(nn, F.lit("0000")) if suffix == "fraction" else F.lit("000000")
+    local = F.try_make_timestamp_ntz(
+        y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"),
+        _seconds_with_fraction(s, frac))
+    if suffix == "fraction":
+        return F.when(ok, local)
+    micros = epoch_micros(local) + nn.cast("long") * F.lit(3_600_000_000)
+    return F.when(ok & local.isNotNull(), F.timestamp_micros(micros))
 
 
 def ping_time(text: Column) -> Column:

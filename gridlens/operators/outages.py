@@ -18,7 +18,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.times import duration, event_time, whole_seconds
+from gridlens.functions.times import (duration, event_time_from_parts, event_time_parts,
+                                      whole_seconds)
 
 START_CODE = 12010
 END_CODE = 12012
@@ -48,9 +49,15 @@ def normalize_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     code_text = F.trim(F.col("event_id"))
     code = F.when(code_text.rlike(r"^[0-9]+$"), code_text.try_cast("int"))
-    staged = raw.select(
-        "src_name", "event_id", "event_time", "src_util_id", "utilpremiseid", "region_code",
-        code.alias("_code"), event_time(F.col("event_time")).alias("_ts"))
+    raw_cols = ["src_name", "event_id", "event_time", "src_util_id", "utilpremiseid", "region_code"]
+    ok, parts = event_time_parts(F.col("event_time"))
+    # The text is split once below the generator; the parsed fields come out of
+    # the generator, so the filters below are not pushed beneath it and the
+    # parse runs once per row.
+    split = raw.select(*raw_cols, ok.alias("_ok"), parts.alias("_parts"))
+    parsed = F.inline(F.array(F.struct(
+        code.alias("_code"), event_time_from_parts(F.col("_ok"), F.col("_parts")).alias("_ts"))))
+    staged = split.select(*raw_cols, parsed)
     events = staged.where(F.col("_code").isNotNull() & F.col("_ts").isNotNull()).select(
         F.col("src_name").alias("device"),
         F.col("_code").alias("event_code"),
@@ -61,8 +68,7 @@ def normalize_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     failed = F.concat_ws(",", F.when(F.col("_code").isNull(), F.lit("event_id")),
                          F.when(F.col("_ts").isNull(), F.lit("event_time")))
     quarantine = staged.where(F.col("_code").isNull() | F.col("_ts").isNull()).select(
-        "src_name", "event_id", "event_time", "src_util_id", "utilpremiseid", "region_code",
-        failed.alias("failed_field"))
+        *raw_cols, failed.alias("failed_field"))
     return events, quarantine
 
 

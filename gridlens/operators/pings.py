@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlens.functions.times import epoch_micros, ping_time, ping_time_offset
+from gridlens.functions.times import epoch_micros, ping_time_from_parts, ping_time_parts
 
 FLAG_COLUMNS = ["flag1", "flag2", "flag3"]
 HOUR_US = 3_600_000_000
@@ -35,15 +35,16 @@ def normalize_pings(raw: DataFrame, suffix: str = "fraction") -> tuple[DataFrame
     zone-less ``ping_ts``; ``suffix='offset'`` reads it as UTC minus NN hours
     and gives a UTC instant. Flags are kept exactly as given.
     """
-    if suffix == "fraction":
-        parsed = ping_time(F.col("srcfile_btch_tmstmp"))
-    elif suffix == "offset":
-        parsed = ping_time_offset(F.col("srcfile_btch_tmstmp"))
-    else:
+    if suffix not in ("fraction", "offset"):
         raise ValueError("suffix must be 'fraction' or 'offset'")
     raw_cols = ["ami_dvc_name", "srcfile_btch_tmstmp",
                 "packet_lost_flag_ping1", "packet_lost_flag_ping2", "packet_lost_flag_ping3"]
-    staged = raw.select(*raw_cols, parsed.alias("_ts"))
+    ok, parts = ping_time_parts(F.col("srcfile_btch_tmstmp"))
+    # Split once below a generator, parse inside it: the filters below are not
+    # pushed beneath the generator, so the parse runs once per row.
+    split = raw.select(*raw_cols, ok.alias("_ok"), parts.alias("_parts"))
+    parsed = ping_time_from_parts(F.col("_ok"), F.col("_parts"), suffix)
+    staged = split.select(*raw_cols, F.inline(F.array(F.struct(parsed.alias("_ts")))))
     pings = staged.where(F.col("_ts").isNotNull()).select(
         F.col("ami_dvc_name").alias("device"),
         F.col("_ts").alias("ping_ts"),
