@@ -119,9 +119,11 @@ def _distances(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
             yield pa.RecordBatch.from_arrays([pivot, point, pa.array(distance, pa.float64()), pa.array(linked, pa.bool_())],
                                              ["pivot", "point", "distance", "linked"])
 
-    members = pairs.join(texts, "point")
-    return members.join(texts.select(F.col("point").alias("pivot"), F.col("text").alias("pivot_text")), "pivot").select(
-        "pivot", "point", "pivot_text", "text").mapInArrow(run, "pivot bigint, point bigint, distance double, linked boolean")
+    # Stored pairs have a known size: where they are few, Spark sends them to the texts instead of shuffling texts.
+    pairs = stored(pairs, "pairs")
+    pivots = pairs.select("pivot").distinct().join(texts.select(F.col("point").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    return pairs.join(texts, "point").join(pivots, "pivot").select("pivot", "point", "pivot_text", "text").mapInArrow(
+        run, "pivot bigint, point bigint, distance double, linked boolean")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -143,43 +145,56 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _link_regions(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
-    """Labels of all points that links within the regions join to others."""
+def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Points of the regions that hold several groups, with their group's label.
+
+    Regions with the same points are kept once.
+    """
+    known = members.join(labels.withColumnRenamed("node", "point"), "point", "left") if labels else (
+        members.withColumn("label", F.lit(None).cast("long")))
+    known = known.withColumn("label", F.coalesce("label", "point"))
+    mixed = (known.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"),
+                                         F.sum(F.xxhash64("point").cast("decimal(38,0)")).alias("points"))
+             .where("low != high").groupBy("n", "points").agg(F.min("region").alias("region")).select("region"))
+    return stored(known.join(mixed, "region"), "mixed-regions")
+
+
+def _link_regions(firsts: DataFrame, members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
+    """Labels of all points that links within the regions join to others.
+
+    ``firsts`` has one region of each point. Joining those first already connects most large groups of
+    near copies, which the other regions then need not look into.
+    """
     near = 1 - percent / 100
     links = labels = checked = None
-    for turn in range(64):
-        grouped = members.select("region", "point")
-        grouped = (grouped.join(labels.withColumnRenamed("node", "point"), "point", "left") if labels else
-                   grouped.withColumn("label", F.lit(None).cast("long")))
-        grouped = grouped.withColumn("label", F.coalesce("label", "point"))
-        # Regions with the same points are joined once, those within one group not at all.
-        mixed = (grouped.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"),
-                                               F.sum(F.xxhash64("point").cast("decimal(38,0)")).alias("points"))
-                 .where("low != high").groupBy("n", "points").agg(F.min("region").alias("region")).select("region"))
-        grouped = stored(grouped.join(mixed, "region"), "mixed-regions")
-        if grouped.isEmpty():
-            return labels
-        some = min(2 ** turn, MAX_PIVOTS)
-        pivots = grouped.groupBy("region", F.pmod(F.xxhash64("point", F.lit(turn)), F.lit(some)).alias("part")).agg(
-            F.min_by(F.struct(F.col("point").alias("pivot"), F.col("label").alias("pivot_label")), "point").alias("p")).select("region", "part", "p.*")
-        met = grouped.join(pivots, "region").where("label != pivot_label")
-        pairs = met.select("pivot", "point").distinct()
+    grouped = _labelled(firsts, None)
+    for turn in range(-1, 64):
+        pivots = grouped.groupBy("region", F.pmod(F.xxhash64("point", F.lit(turn)), F.lit(min(2 ** max(turn, 0), MAX_PIVOTS))).alias("part")).agg(
+            F.min_by(F.struct(F.col("point").alias("pivot"), F.col("label").alias("pivot_label")), "point").alias("p")).select("region", "p.*")
+        pairs = grouped.join(pivots, "region").where("label != pivot_label").select("pivot", "point").distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["pivot", "point"], "left_anti")
         found = stored(_distances(pairs, texts, size, percent), "distances")
         checked = found if checked is None else checked.unionAll(found)
         new = found.where("linked").select(F.col("pivot").alias("a"), F.col("point").alias("b"))
-        links = new if links is None else links.unionAll(new)
         if not new.isEmpty():
+            links = new if links is None else links.unionAll(new)
             labels = connected_groups(links)
-        # Pivots have met all others of their region. The rest splits around one of them.
-        centre = pivots.groupBy("region").agg(F.min("pivot").alias("pivot"))
-        rest = (grouped.join(pivots.select("region", F.col("pivot").alias("point")), ["region", "point"], "left_anti")
-                .join(centre, "region").join(checked.select("pivot", "point", "distance"), ["pivot", "point"], "left"))
-        inner = F.when(F.coalesce("distance", F.lit(0.0)) <= 2 * near + 1e-9, F.lit(0))
-        outer = F.when(F.coalesce("distance", F.lit(1.0)) > near - 1e-9, F.lit(1))
-        members = stored(rest.select("region", "point", F.explode(F.array_compact(F.array(inner, outer))).alias("side")).select(
-            F.xxhash64("region", "side").alias("region"), "point"), "split-regions")
+        if turn < 0:
+            grouped = _labelled(members, labels)
+        else:
+            # Pivots have met all others of their region. The rest splits around one of them.
+            pivots = stored(pivots, "pivots")
+            still = _labelled(grouped.select("region", "point"), labels)
+            rest = (still.join(pivots.select("region", F.col("pivot").alias("point")), ["region", "point"], "left_anti")
+                    .join(pivots.groupBy("region").agg(F.min("pivot").alias("pivot")), "region")
+                    .join(checked.select("pivot", "point", "distance"), ["pivot", "point"], "left"))
+            inner = F.when(F.coalesce("distance", F.lit(0.0)) <= 2 * near + 1e-9, F.lit(0))
+            outer = F.when(F.coalesce("distance", F.lit(1.0)) > near - 1e-9, F.lit(1))
+            grouped = _labelled(rest.select("region", "point", F.explode(F.array_compact(F.array(inner, outer))).alias("side")).select(
+                F.xxhash64("region", "side").alias("region"), "point"), labels)
+        if grouped.isEmpty():
+            return labels
     raise RuntimeError("regions did not settle")
 
 
@@ -208,8 +223,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
 
     points = stored(_regions(docs, size, percent, last, screen), "region-points")
     members = points.select(F.explode("regions").alias("region"), "point").distinct()
-    texts = points.select("point", "text").dropDuplicates(["point"])
-    labels = _link_regions(members, texts, size, percent)
+    # Copies of a point in other batches have the same shingles, so any of their texts will do.
+    texts = stored(points.select("point", "text").dropDuplicates(["point"]), "point-texts")
+    firsts = points.select(F.col("regions")[0].alias("region"), "point").distinct()
+    labels = _link_regions(firsts, members, texts, size, percent)
     if labels is None:
         labels = spark.createDataFrame([], "node bigint, label bigint")
     labelled = profiles.select("doc_id", "n_shingles", "point").join(
