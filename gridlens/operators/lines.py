@@ -44,8 +44,8 @@ def parse_positional(lines: DataFrame, n_features: int = 12,
     return rows, quarantine
 
 
-LIBSVM_PATTERN = (r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-                  r"( +[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))* *$")
+# One index:value pair. Lines are split first, so a line may hold any number of pairs.
+PAIR_PATTERN = r"^[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def parse_libsvm(lines: DataFrame, width_from: str = "train") -> tuple[DataFrame, DataFrame]:
@@ -58,12 +58,13 @@ def parse_libsvm(lines: DataFrame, width_from: str = "train") -> tuple[DataFrame
     """
     t = F.trim(F.col("line"))
     tokens = F.split(t, " +")
-    staged = lines.withColumn("_t", t).withColumn("_ok", F.col("_t").rlike(LIBSVM_PATTERN)) \
-        .withColumn("_pairs", F.filter(F.slice(tokens, 2, 1_000_000), lambda x: x != "")) \
-        .withColumn("_idx", F.transform("_pairs", lambda p: F.split(p, ":")[0].try_cast("int"))) \
-        .withColumn("_val", F.transform("_pairs", lambda p: F.split(p, ":")[1].cast("double")))
-    ascending = F.forall(F.sequence(F.lit(1), F.greatest(F.size("_idx"), F.lit(1))),
-                         lambda i: (i == 1) | (F.get(F.col("_idx"), i - 1) > F.get(F.col("_idx"), i - 2)))
+    staged = lines.withColumn("_t", t).withColumn("_tokens", F.explode(F.array(tokens))) \
+        .withColumn("_pairs", F.slice("_tokens", F.lit(2), F.size("_tokens"))) \
+        .withColumn("_ok", F.coalesce(F.get("_tokens", F.lit(0)).rlike(DECIMAL_PATTERN)
+                                      & F.forall("_pairs", lambda p: p.rlike(PAIR_PATTERN)), F.lit(False))) \
+        .withColumn("_idx", F.transform("_pairs", lambda p: F.substring_index(p, ":", 1).try_cast("int"))) \
+        .withColumn("_val", F.transform("_pairs", lambda p: F.substring_index(p, ":", -1).try_cast("double")))
+    ascending = F.coalesce(F.array_sort(F.array_distinct("_idx")) == F.col("_idx"), F.lit(False))
     positive = F.forall("_idx", lambda i: i.isNotNull() & (i >= 1))
     staged = staged.withColumn("_ok", F.col("_ok") & positive & (ascending | (F.size("_idx") == 0)))
     staged = staged.withColumn("_max", F.coalesce(F.array_max("_idx"), F.lit(0)))

@@ -29,7 +29,7 @@ REPORT_PERIOD = (dt.datetime(2016, 10, 6, 0, 0, 0), dt.datetime(2016, 10, 14, 0,
 # The longer period used by the regional average.
 REGION_PERIOD = (dt.datetime(2016, 10, 6, 0, 0, 0), dt.datetime(2016, 10, 29, 1, 22, 14))
 
-DEFAULT_BUCKET_S = 3600
+DEFAULT_BUCKET_S = 86_400
 
 EVENT_COLUMNS = ["device", "event_code", "event_ts", "utility_id", "premise_id", "region"]
 

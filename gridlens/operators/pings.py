@@ -25,7 +25,7 @@ from gridlens.functions.times import epoch_micros, ping_time_from_parts, ping_ti
 
 FLAG_COLUMNS = ["flag1", "flag2", "flag3"]
 HOUR_US = 3_600_000_000
-DEFAULT_BUCKET_S = 3600
+DEFAULT_BUCKET_S = 86_400
 
 
 def normalize_pings(raw: DataFrame, suffix: str = "fraction") -> tuple[DataFrame, DataFrame]:
@@ -82,7 +82,8 @@ def ping_gaps(flagged: DataFrame, key: str = "device", ts: str = "ping_ts",
     Returns ``key, start_ts, end_ts``; repeated pings are consecutive at equal
     times and are not removed.
     """
-    p = flagged.select(key, ts).withColumn("_us", _micros(flagged, ts)) \
+    # With the same filter on every later branch, Spark scans and shuffles the pings once.
+    p = flagged.where(F.col(key).isNotNull()).select(key, ts).withColumn("_us", _micros(flagged, ts)) \
         .withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_s * 1_000_000)).cast("long"))
     w = Window.partitionBy(key, "_bucket").orderBy("_us")
     running = w.rowsBetween(Window.unboundedPreceding, 0)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,6 +14,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streams that remove repeats keep every id; this store spills them to disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -30,24 +32,25 @@ def build_session(app_name: str = "gridlens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, which every executor must be able to reach.
 
-    On a cluster this must be set to a folder every executor can reach. Only a
-    local-mode session without the setting gets a fresh temporary folder.
+    It has to be set when the session is built, for example with
+    ``build_session(conf={"spark.checkpoint.dir": ...})``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder")
-        root = tempfile.mkdtemp(prefix="gridlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder when building the session")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` is a folder in its file system, or None if there is nothing there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(place).isDirectory() if files.exists(place) else None
+
+
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import messages as MS
 from gridlens.session import scratch_path
 from gridlens.sources.tables import OUTBOX_SCHEMA, TOPIC_RECORD_SCHEMA
-from gridlens.streaming.runner import file_stream, log_batch, read_batches, run_available, write_batch
+from gridlens.streaming.runner import file_stream, log_batch, read_batches, run_available, table_source, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -24,13 +24,14 @@ TOPICS = [MS.MAIN_TOPIC, MS.SIDE_TOPIC]
 LANDED_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, value string"
 
 
-RECORDS_FILE = "topic_records.parquet"
+RECORDS_TABLE = "topic_records"
 
 
 def _records(spark: SparkSession, source: str, max_files: int | None, glob: str | None,
-             topics=TOPICS) -> DataFrame:
-    """The subscribed topics of the record files in ``source``."""
-    return file_stream(spark, source, TOPIC_RECORD_SCHEMA, max_files, glob).where(F.col("topic").isin(topics))
+             topics: list[str] | None = None) -> DataFrame:
+    """The record files in ``source``, or only their subscribed ``topics``."""
+    records = file_stream(spark, source, TOPIC_RECORD_SCHEMA, max_files, glob)
+    return records.where(F.col("topic").isin(topics)) if topics else records
 
 
 def _landed_columns(df: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def _landed_columns(df: DataFrame) -> DataFrame:
 
 
 def run_message_ingest(spark: SparkSession, source: str, out_dir: str, preview_rows: int = 20,
-                       max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, glob: str | None = None,
+                       topics: list[str] | None = None) -> DataFrame:
     """Land every record's value as text, record each micro-batch's size and a preview.
 
     Writes ``landed``, ``batch_counts`` (batch_id, n_rows) and ``previews``
@@ -57,20 +59,20 @@ def run_message_ingest(spark: SparkSession, source: str, out_dir: str, preview_r
         write_batch(preview, f"{out_dir}/previews", batch_id)
         rows.unpersist()
 
-    run_available(_records(spark, source, max_files_per_trigger, glob).writeStream,
+    run_available(_records(spark, source, max_files_per_trigger, glob, topics).writeStream,
                   f"{out_dir}/_checkpoint", on_batch)
     return read_batches(spark, f"{out_dir}/landed", spark.createDataFrame([], LANDED_SCHEMA).schema)
 
 
-def _ingest(spark: SparkSession, data_dir: str) -> str:
+def _ingest(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> str:
     out = scratch_path(spark, "message_stream_ingest")
-    run_message_ingest(spark, data_dir, out, glob=RECORDS_FILE)
+    run_message_ingest(spark, out_dir=out, topics=topics, **table_source(spark, data_dir, RECORDS_TABLE))
     return out
 
 
 def message_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed table once the whole ``topic_records`` extract has streamed through."""
-    out = _ingest(spark, data_dir)
+    """The landed table once both message topics have streamed through."""
+    out = _ingest(spark, data_dir, TOPICS)
     return read_batches(spark, f"{out}/landed").select(
         "topic", "partition", "offset", "timestamp", "value")
 
@@ -111,7 +113,7 @@ def run_running_counts(spark: SparkSession, source: str, out_dir: str,
 
 def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "running_counts")
-    return run_running_counts(spark, data_dir, out, glob=RECORDS_FILE)
+    return run_running_counts(spark, out_dir=out, **table_source(spark, data_dir, RECORDS_TABLE))
 
 
 def run_dedup_redelivered(spark: SparkSession, source: str, out_dir: str,
@@ -129,7 +131,7 @@ def run_dedup_redelivered(spark: SparkSession, source: str, out_dir: str,
 
 def dedup_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "dedup_redelivered")
-    return run_dedup_redelivered(spark, data_dir, out, glob=RECORDS_FILE).select(
+    return run_dedup_redelivered(spark, out_dir=out, **table_source(spark, data_dir, RECORDS_TABLE)).select(
         "topic", "partition", "offset", "timestamp", "value")
 
 
@@ -158,4 +160,4 @@ def run_outbox_publish(spark: SparkSession, source: str, out_dir: str, servers:
 
 def outbox_stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "outbox_stream_publish")
-    return run_outbox_publish(spark, data_dir, out, glob="outbox.parquet").select("msg_id", "topic", "value")
+    return run_outbox_publish(spark, out_dir=out, **table_source(spark, data_dir, "outbox")).select("msg_id", "topic", "value")

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import outages as O
 from gridlens.operators import pings as P
-from gridlens.session import scratch_path
+from gridlens.session import is_folder, scratch_path
 from gridlens.sources.tables import DEVICE_EVENTS_SCHEMA, PING_LOG_SCHEMA
 from gridlens.streaming.runner import (device_bucket, file_stream, log_batch, read_batches,
-                                       replace_partitions, run_available, write_batch)
+                                       replace_partitions, run_available, table_source, write_batch)
 
 
 def _maintain(spark: SparkSession, stream: DataFrame, out_dir: str, name: str,
@@ -44,16 +44,18 @@ def _maintain(spark: SparkSession, stream: DataFrame, out_dir: str, name: str,
             return
         history = read_batches(batch.sparkSession, landed).where(F.col("dev_bucket").isin(touched))
         fresh = report_of(history.drop("dev_bucket")).withColumn("dev_bucket", device_bucket())
+        # A row without a device in every touched bucket also replaces buckets whose last rows are gone.
+        blank = batch.sparkSession.createDataFrame([(b,) for b in touched], "dev_bucket int")
+        fresh = fresh.unionByName(blank, allowMissingColumns=True)
         replace_partitions(fresh, report, "dev_bucket")
 
     run_available(stream.writeStream, f"{out_dir}/_checkpoint", on_batch)
 
 
 def _read_report(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_dir}/report").drop("dev_bucket")
-    except Exception:
+    if is_folder(spark, f"{out_dir}/report") is None:
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{out_dir}/report").where("device IS NOT NULL").drop("dev_bucket")
 
 
 REPORT_SCHEMA = ("device string, region string, start_ts timestamp_ntz, end_ts timestamp_ntz, "
@@ -79,7 +81,7 @@ def run_outage_report_stream(spark: SparkSession, source: str, out_dir: str,
 def outage_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed outage report after the whole ``device_events`` extract has arrived."""
     out = scratch_path(spark, "outage_report_stream")
-    return run_outage_report_stream(spark, data_dir, out, glob="device_events.parquet")
+    return run_outage_report_stream(spark, out_dir=out, **table_source(spark, data_dir, "device_events"))
 
 
 def _flagged(batch: DataFrame):
@@ -99,4 +101,4 @@ def run_ping_gap_stream(spark: SparkSession, source: str, out_dir: str,
 def ping_gap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed ping gap report after the whole ``ping_log`` extract has arrived."""
     out = scratch_path(spark, "ping_gap_stream")
-    return run_ping_gap_stream(spark, data_dir, out, glob="ping_log.parquet")
+    return run_ping_gap_stream(spark, out_dir=out, **table_source(spark, data_dir, "ping_log"))

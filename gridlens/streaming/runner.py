@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.session import is_folder
+from gridlens.sources.tables import table_path
+
 log = logging.getLogger(__name__)
 
 DEVICE_BUCKETS = 64
@@ -31,6 +34,13 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def table_source(spark: SparkSession, data_dir: str, name: str) -> dict[str, str | None]:
+    """Where a stream over a raw table reads: the table's folder, or its single file in ``data_dir``."""
+    path = table_path(data_dir, name)
+    return {"source": path, "glob": None} if is_folder(spark, path) else {
+        "source": data_dir, "glob": f"{name}.parquet"}
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
@@ -45,13 +55,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
     """All landed micro-batches under ``root`` (the ``batch`` column is dropped)."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and is_folder(spark, root) is None:
         return spark.createDataFrame([], schema)
-    return df.drop("batch")
+    return spark.read.parquet(root).drop("batch")
 
 
 def device_bucket(device: str = "device", buckets: int = DEVICE_BUCKETS):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from gridlens.operators import messages as MS
 from gridlens.plans import outage_reports as R
+from gridlens.sources.tables import PING_LOG_SCHEMA
 from gridlens.streaming import messages as SM
 from gridlens.streaming import reports as SR
 
@@ -64,3 +65,23 @@ def test_batch_counts_sum_to_rows(spark, scratch_dir):
     subscribed = records.where(F.col("topic").isin(SM.TOPICS)).count()
     assert counts.agg(F.sum("n_rows")).first()[0] == subscribed
     assert counts.count() == counts.select("batch").distinct().count()
+
+
+def test_streams_read_tables_that_are_folders(spark, scratch_dir):
+    for name in ("device_events", "topic_records", "outbox"):
+        table = spark.read.parquet(os.path.join(data_dir("odd"), f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    for query in (SR.outage_report_stream, SM.outbox_stream_publish, SM.dedup_redelivered, SM.running_counts):
+        assert _rows(query(spark, scratch_dir)) == _rows(query(spark, data_dir("odd")))
+
+
+def test_late_ping_cancels_a_gap(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "pings"), os.path.join(scratch_dir, "out")
+
+    def arrive(*clocks):
+        rows = [("MTR1", f"2016-10-06 {c}:00-00", "f", None, None) for c in clocks]
+        spark.createDataFrame(rows, PING_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        return SR.run_ping_gap_stream(spark, src, out)
+
+    assert arrive("10:00", "11:10").count() == 1
+    assert arrive("10:30").count() == 0
