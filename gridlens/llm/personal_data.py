@@ -119,6 +119,9 @@ def fit_weights(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     near, alike = np.ones((5, 5)), np.ones((5, 5)) + 20 * np.eye(5)
     for text in texts:
         nodes = _mentions(text, strict_spans(text))
+        # What resembles a strict match elsewhere in the text is no example of anything else.
+        known = {_alike(text, a, b) for a, b, label in nodes if label >= 0}
+        nodes = [n for n in nodes if n[2] >= 0 or not (key := _alike(text, *n[:2])) or key not in known]
         labels = [label if label >= 0 else len(KINDS) for _, _, label in nodes]
         x += [_features(text, a, b) for a, b, _ in nodes]
         y += labels
