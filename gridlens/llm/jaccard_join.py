@@ -6,14 +6,16 @@ order with widespread shingles last. Two sets within 0.25 share all but a quarte
 shingles, so a copy of each point in the regions of its first quarter (and one more) puts every
 linked pair into some common region. Regions with points of several groups are then joined
 recursively: a few of their points become pivots, every other point is compared with them, and the
-region splits in two around one pivot at distance p. By the triangle inequality a point within 0.25
-of p has all its partners within 0.5, so points between 0.25 and 0.5 go to both sides and no pair is lost.
+region splits in two around one pivot p. By the triangle inequality a point within 0.25 of p has all
+its partners within 0.5, so points between 0.25 and 0.5 go to both sides and no pair is lost. The
+recursion ends at regions of few points, where each point is a pivot for those of like set size.
 Points of one group need no comparison, so regions of thousands of near copies end after one round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,10 @@ MAX_LAST = 1 << 17
 MIN_SETS_IN_BATCH = 3
 #: Size of the bit set that screens out shingles of a single document.
 SCREEN_BITS = 25
-MAX_PIVOTS = 64
+#: Regions of so few points are not split any further.
+LEAF_POINTS = 128
+#: Pivots of a larger region in the first round; they double with each round.
+FIRST_PIVOTS = 32
 
 
 def _point(shingles: np.ndarray) -> int:
@@ -68,13 +73,14 @@ def _regions(docs: DataFrame, size: int, percent: int, last: np.ndarray, screen:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, rows, points, regions = set(), [], [], []
+            seen, rows, points, sizes, regions = set(), [], [], [], []
             for i, shingles in enumerate(W.shingle_sets(batch.column(0), size)):
                 point = _point(shingles)
                 if point in seen or not len(shingles):
                     continue
                 seen.add(point)
-                window = len(shingles) - -(-percent * len(shingles) // 100) + 1
+                n = len(shingles)
+                window = n - -(-percent * n // 100) + 1
                 if len(known):
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                     late = known[at] == shingles
@@ -86,18 +92,19 @@ def _regions(docs: DataFrame, size: int, percent: int, last: np.ndarray, screen:
                 if len(own):
                     rows.append(i)
                     points.append(point)
+                    sizes.append(n)
                     regions.append(own.view(np.int64))
             if screen is not None:
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(points, pa.int64()), pa.array(regions, pa.list_(pa.int64())),
-                    batch.column(0).take(pa.array(rows, pa.int64()))], ["point", "regions", "text"])
+                    pa.array(points, pa.int64()), pa.array(sizes, pa.int64()), pa.array(regions, pa.list_(pa.int64())),
+                    batch.column(0).take(pa.array(rows, pa.int64()))], ["point", "size", "regions", "text"])
             elif rows:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate(regions)), pa.array(np.repeat(points, [len(r) for r in regions]))],
                     ["region", "point"])
 
     return docs.select("text").mapInArrow(
-        run, "region bigint, point bigint" if screen is None else "point bigint, regions array<bigint>, text string")
+        run, "region bigint, point bigint" if screen is None else "point bigint, size bigint, regions array<bigint>, text string")
 
 
 def _distances(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -146,7 +153,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Points of the regions that hold several groups, with their group's label.
+    """Points of the regions that hold several groups, with their group's label and the region's ``n`` points.
 
     Regions with the same points are kept once.
     """
@@ -155,23 +162,31 @@ def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
     known = known.withColumn("label", F.coalesce("label", "point"))
     mixed = (known.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"),
                                          F.sum(F.xxhash64("point").cast("decimal(38,0)")).alias("points"))
-             .where("low != high").groupBy("n", "points").agg(F.min("region").alias("region")).select("region"))
+             .where("low != high").groupBy("n", "points").agg(F.min("region").alias("region")).select("region", "n"))
     return stored(known.join(mixed, "region"), "mixed-regions")
 
 
 def _link_regions(firsts: DataFrame, members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Labels of all points that links within the regions join to others.
 
-    ``firsts`` has one region of each point. Joining those first already connects most large groups of
-    near copies, which the other regions then need not look into.
+    ``firsts`` has one region of each point. Joining those first, with a single pivot each, already
+    connects most large groups of near copies, which the other regions then need not look into.
     """
     near = 1 - percent / 100
     links = labels = checked = None
+    leaf = F.col("n") <= LEAF_POINTS
+    like_size = 100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")
     grouped = _labelled(firsts, None)
-    for turn in range(-1, 64):
-        pivots = grouped.groupBy("region", F.pmod(F.xxhash64("point", F.lit(turn)), F.lit(min(2 ** max(turn, 0), MAX_PIVOTS))).alias("part")).agg(
-            F.min_by(F.struct(F.col("point").alias("pivot"), F.col("label").alias("pivot_label")), "point").alias("p")).select("region", "p.*")
-        pairs = grouped.join(pivots, "region").where("label != pivot_label").select("pivot", "point").distinct()
+    for turn in count(-1):
+        part = F.pmod(F.xxhash64("point", F.lit(turn)), F.lit(FIRST_PIVOTS << turn if turn >= 0 else 1))
+        if turn >= 0:
+            part = F.when(leaf, F.col("point")).otherwise(part)
+        pivots = grouped.groupBy("region", part.alias("part")).agg(F.min_by(F.struct(
+            F.col("point").alias("pivot"), F.col("label").alias("pivot_label"), F.col("size").alias("pivot_size")), "point").alias("p"))
+        pairs = grouped.join(pivots.select("region", "p.*"), "region").where("label != pivot_label")
+        if turn >= 0:
+            pairs = pairs.where(~leaf | ((F.col("pivot") < F.col("point")) & like_size))
+        pairs = pairs.select("pivot", "point").distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["pivot", "point"], "left_anti")
         found = stored(_distances(pairs, texts, size, percent), "distances")
@@ -183,19 +198,21 @@ def _link_regions(firsts: DataFrame, members: DataFrame, texts: DataFrame, size:
         if turn < 0:
             grouped = _labelled(members, labels)
         else:
+            large = grouped.where(~leaf)
+            if large.isEmpty():
+                return labels
             # Pivots have met all others of their region. The rest splits around one of them.
-            pivots = stored(pivots, "pivots")
-            still = _labelled(grouped.select("region", "point"), labels)
-            rest = (still.join(pivots.select("region", F.col("pivot").alias("point")), ["region", "point"], "left_anti")
+            pivots = stored(pivots.join(large.select("region").distinct(), "region", "left_semi").select("region", "p.pivot"), "pivots")
+            still = _labelled(large.select("region", "point", "size"), labels)
+            rest = (still.join(pivots.withColumnRenamed("pivot", "point"), ["region", "point"], "left_anti")
                     .join(pivots.groupBy("region").agg(F.min("pivot").alias("pivot")), "region")
                     .join(checked.select("pivot", "point", "distance"), ["pivot", "point"], "left"))
             inner = F.when(F.coalesce("distance", F.lit(0.0)) <= 2 * near + 1e-9, F.lit(0))
             outer = F.when(F.coalesce("distance", F.lit(1.0)) > near - 1e-9, F.lit(1))
-            grouped = _labelled(rest.select("region", "point", F.explode(F.array_compact(F.array(inner, outer))).alias("side")).select(
-                F.xxhash64("region", "side").alias("region"), "point"), labels)
+            grouped = _labelled(rest.select("region", "point", "size", F.explode(F.array_compact(F.array(inner, outer))).alias("side")).select(
+                F.xxhash64("region", "side").alias("region"), "point", "size"), labels)
         if grouped.isEmpty():
             return labels
-    raise RuntimeError("regions did not settle")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -222,10 +239,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     screen[marked["at"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64).view(np.uint64)
 
     points = stored(_regions(docs, size, percent, last, screen), "region-points")
-    members = points.select(F.explode("regions").alias("region"), "point").distinct()
+    members = points.select(F.explode("regions").alias("region"), "point", "size").distinct()
     # Copies of a point in other batches have the same shingles, so any of their texts will do.
     texts = stored(points.select("point", "text").dropDuplicates(["point"]), "point-texts")
-    firsts = points.select(F.col("regions")[0].alias("region"), "point").distinct()
+    firsts = points.select(F.col("regions")[0].alias("region"), "point", "size").distinct()
     labels = _link_regions(firsts, members, texts, size, percent)
     if labels is None:
         labels = spark.createDataFrame([], "node bigint, label bigint")
