@@ -8,7 +8,7 @@ linked pair into some common region. Regions with points of several groups are t
 recursively: a few of their points become pivots, every other point is compared with them, and the
 region splits in two around one pivot p. By the triangle inequality a point within 0.25 of p has all
 its partners within 0.5, so points between 0.25 and 0.5 go to both sides and no pair is lost. The
-recursion ends at regions of few points, where each point is a pivot for those of like set size.
+recursion ends at regions where few points lie outside the largest group: each of those is a pivot.
 Points of one group need no comparison, so regions of thousands of near copies end after one round.
 """
 
@@ -34,10 +34,10 @@ MAX_LAST = 1 << 17
 MIN_SETS_IN_BATCH = 3
 #: Size of the bit set that screens out shingles of a single document.
 SCREEN_BITS = 25
-#: Regions of so few points are not split any further.
-LEAF_POINTS = 128
+#: Regions with so few points outside their largest group are not split any further.
+LEAF_POINTS = 256
 #: Pivots of a larger region in the first round; they double with each round.
-FIRST_PIVOTS = 32
+FIRST_PIVOTS = 128
 
 
 def _point(shingles: np.ndarray) -> int:
@@ -153,16 +153,19 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Points of the regions that hold several groups, with their group's label and the region's ``n`` points.
+    """Points of the regions that hold several groups, with their group's label.
 
+    ``main`` is the label of the region's largest group and ``others`` counts the points outside it.
     Regions with the same points are kept once.
     """
     known = members.join(labels.withColumnRenamed("node", "point"), "point", "left") if labels else (
         members.withColumn("label", F.lit(None).cast("long")))
     known = known.withColumn("label", F.coalesce("label", "point"))
-    mixed = (known.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"),
-                                         F.sum(F.xxhash64("point").cast("decimal(38,0)")).alias("points"))
-             .where("low != high").groupBy("n", "points").agg(F.min("region").alias("region")).select("region", "n"))
+    groups = known.groupBy("region", "label").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("point").cast("decimal(38,0)")).alias("points"))
+    mixed = (groups.groupBy("region").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n"), F.sum("points").alias("points"))
+             .where("n > most.n").groupBy("n", "points").agg(F.min(F.struct("region", "most")).alias("r"))
+             .select("r.region", F.col("r.most.label").alias("main"), (F.col("n") - F.col("r.most.n")).alias("others")))
     return stored(known.join(mixed, "region"), "mixed-regions")
 
 
@@ -174,18 +177,18 @@ def _link_regions(firsts: DataFrame, members: DataFrame, texts: DataFrame, size:
     """
     near = 1 - percent / 100
     links = labels = checked = None
-    leaf = F.col("n") <= LEAF_POINTS
+    leaf = F.col("others") <= LEAF_POINTS
     like_size = 100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")
     grouped = _labelled(firsts, None)
     for turn in count(-1):
         part = F.pmod(F.xxhash64("point", F.lit(turn)), F.lit(FIRST_PIVOTS << turn if turn >= 0 else 1))
         if turn >= 0:
             part = F.when(leaf, F.col("point")).otherwise(part)
-        pivots = grouped.groupBy("region", part.alias("part")).agg(F.min_by(F.struct(
+        pivots = grouped.where("label != main").groupBy("region", part.alias("part")).agg(F.min_by(F.struct(
             F.col("point").alias("pivot"), F.col("label").alias("pivot_label"), F.col("size").alias("pivot_size")), "point").alias("p"))
         pairs = grouped.join(pivots.select("region", "p.*"), "region").where("label != pivot_label")
         if turn >= 0:
-            pairs = pairs.where(~leaf | ((F.col("pivot") < F.col("point")) & like_size))
+            pairs = pairs.where(~leaf | (((F.col("label") == F.col("main")) | (F.col("pivot") < F.col("point"))) & like_size))
         pairs = pairs.select("pivot", "point").distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["pivot", "point"], "left_anti")

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridlens.llm import (decontamination, jaccard_join, language_model, license_scan, line_dedup, packing, passages,
@@ -45,14 +46,17 @@ def test_lines_of_five_documents_stay_in_the_newest(spark, odd_texts):
     assert found[11].text == odd_texts[11] and found[0].text is None and found[0].n_lines == 1
 
 
-def test_near_duplicate_groups_equal_brute_force(spark, odd_texts):
+@pytest.mark.parametrize("leaf, pivots", [(jaccard_join.LEAF_POINTS, jaccard_join.FIRST_PIVOTS), (1, 1)])
+def test_near_duplicate_groups_equal_brute_force(spark, odd_texts, monkeypatch, leaf, pivots):
+    monkeypatch.setattr(jaccard_join, "LEAF_POINTS", leaf)
+    monkeypatch.setattr(jaccard_join, "FIRST_PIVOTS", pivots)
     rng = random.Random(5)
     texts = list(odd_texts)
     for _ in range(12):
         base = [f"t{rng.randrange(400)}" for _ in range(rng.randint(20, 90))]
-        for _ in range(4):
+        for _ in range(6):
             copy = list(base)
-            for _ in range(rng.randint(0, 3)):
+            for _ in range(rng.randint(0, 5)):
                 copy[rng.randrange(len(copy))] = f"n{rng.random()}"
             texts.append(" ".join(copy))
     sets = []
