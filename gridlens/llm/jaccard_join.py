@@ -2,14 +2,18 @@
 
 Documents are sets of word shingles; sets within a distance of 0.25 link. Equal sets count as one
 point. The first pivots are single shingles: a set's nearest ones are its own, taken in one common
-order with widespread shingles last. Two sets within 0.25 share all but a quarter of their
-shingles, so a copy of each point in the regions of its first quarter (and one more) puts every
-linked pair into some common region. Regions with points of several groups are then joined
-recursively: a few of their points become pivots, every other point is compared with them, and the
+order with widespread shingles last. A set shares at least 6/7 of its shingles with a linked set of
+its size or larger, and 3/4 with a smaller one. So the regions of its first seventh (and one more
+shingle) are its home, those up to the first quarter its boundary window, and every linked pair meets
+in a home region of its smaller set. ``reach`` is how many of a set's shingles are not before the
+region's: two sets whose first common shingle is the region's share no more than that. Regions with
+points of several groups are joined with one pivot each while that settles most of them, and then
+recursively: some of their points become pivots, every other point is compared with them, and the
 region splits in two around one pivot p. By the triangle inequality a point within 0.25 of p has all
 its partners within 0.5, so points between 0.25 and 0.5 go to both sides and no pair is lost. The
-recursion ends at regions where few points lie outside the largest group: each of those is a pivot.
-Points of one group need no comparison, so regions of thousands of near copies end after one round.
+recursion ends at regions where few points are at home or few lie outside the largest group: each of
+those is a pivot. Points of one group need no comparison, nor do points that only a window brought
+together, so thousands of near copies, or of texts around one passage, end after a few rounds.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import words as W
@@ -34,10 +38,12 @@ MAX_LAST = 1 << 17
 MIN_SETS_IN_BATCH = 3
 #: Size of the bit set that screens out shingles of a single document.
 SCREEN_BITS = 25
-#: Regions with so few points outside their largest group are not split any further.
+#: Regions with so few points at home, or outside their largest group, are not split any further.
 LEAF_POINTS = 256
 #: Pivots of a larger region in the first round; they double with each round.
 FIRST_PIVOTS = 128
+#: Rounds with a single pivot per region go on while each leaves less than this share to settle.
+SETTLING = 0.75
 
 
 def _point(shingles: np.ndarray) -> int:
@@ -67,13 +73,13 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _regions(docs: DataFrame, size: int, percent: int, last: np.ndarray, screen: np.ndarray | None) -> DataFrame:
-    """Each point's regions. With ``screen``, only regions marked there, and the point's text."""
+    """Each point's regions. With ``screen``, only regions marked there with the reach, and the point's text."""
     place = np.argsort(last)
     known = last[place]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, rows, points, sizes, regions = set(), [], [], [], []
+            seen, rows, points, sizes, reaches, regions = set(), [], [], [], [], []
             for i, shingles in enumerate(W.shingle_sets(batch.column(0), size)):
                 point = _point(shingles)
                 if point in seen or not len(shingles):
@@ -81,6 +87,7 @@ def _regions(docs: DataFrame, size: int, percent: int, last: np.ndarray, screen:
                 seen.add(point)
                 n = len(shingles)
                 window = n - -(-percent * n // 100) + 1
+                reach = n - np.arange(window)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                     late = known[at] == shingles
@@ -88,23 +95,26 @@ def _regions(docs: DataFrame, size: int, percent: int, last: np.ndarray, screen:
                 own = shingles[:window]
                 if screen is not None:
                     slot = own >> np.uint64(64 - SCREEN_BITS)
-                    own = own[(screen[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)]
+                    marked = (screen[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+                    own, reach = own[marked], reach[marked]
                 if len(own):
                     rows.append(i)
                     points.append(point)
                     sizes.append(n)
+                    reaches.append(reach if screen is not None else (100 + percent) * reach >= 2 * percent * n)
                     regions.append(own.view(np.int64))
             if screen is not None:
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(points, pa.int64()), pa.array(sizes, pa.int64()), pa.array(regions, pa.list_(pa.int64())),
-                    batch.column(0).take(pa.array(rows, pa.int64()))], ["point", "size", "regions", "text"])
+                    pa.array(points, pa.int64()), pa.array(sizes, pa.int64()), pa.array(reaches, pa.list_(pa.int64())), pa.array(regions, pa.list_(pa.int64())),
+                    batch.column(0).take(pa.array(rows, pa.int64()))], ["point", "size", "reaches", "regions", "text"])
             elif rows:
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(regions)), pa.array(np.repeat(points, [len(r) for r in regions]))],
-                    ["region", "point"])
+                    pa.array(np.concatenate(regions)), pa.array(np.repeat(points, [len(r) for r in regions])),
+                    pa.array(np.concatenate(reaches))], ["region", "point", "home"])
 
     return docs.select("text").mapInArrow(
-        run, "region bigint, point bigint" if screen is None else "point bigint, size bigint, regions array<bigint>, text string")
+        run, "region bigint, point bigint, home boolean" if screen is None else
+        "point bigint, size bigint, reaches array<bigint>, regions array<bigint>, text string")
 
 
 def _distances(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -152,43 +162,63 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Points of the regions that hold several groups, with their group's label.
+def _labelled(members: DataFrame, labels: DataFrame | None, percent: int) -> DataFrame:
+    """Points of the regions that may still hold links between groups, with their group's label.
 
-    ``main`` is the label of the region's largest group and ``others`` counts the points outside it.
-    Regions with the same points are kept once.
+    Points that reach too little for the smallest set of another group are left out. Every link between
+    groups has a point at home and a point outside the region's largest group. ``to_meet`` marks the
+    points of whichever kind is rarer in the region, and ``n_to_meet`` counts them. Regions with the
+    same points are kept once.
     """
     known = members.join(labels.withColumnRenamed("node", "point"), "point", "left") if labels else (
         members.withColumn("label", F.lit(None).cast("long")))
     known = known.withColumn("label", F.coalesce("label", "point"))
+    least = known.groupBy("region").agg(F.min(F.struct("size", "label")).alias("least"), F.max("label").alias("high"),
+                                        F.min("label").alias("low")).where("low != high").select("region", "least")
+    known = known.join(least, "region").where((F.col("label") == F.col("least.label")) | _may_link(
+        F.col("size"), F.col("reach"), F.col("least.size"), F.col("reach"), percent)).drop("least")
+    home = _may_link(F.col("size"), F.col("reach"), F.col("size"), F.col("reach"), percent)
     groups = known.groupBy("region", "label").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("point").cast("decimal(38,0)")).alias("points"))
-    mixed = (groups.groupBy("region").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n"), F.sum("points").alias("points"))
-             .where("n > most.n").groupBy("n", "points").agg(F.min(F.struct("region", "most")).alias("r"))
-             .select("r.region", F.col("r.most.label").alias("main"), (F.col("n") - F.col("r.most.n")).alias("others")))
-    return stored(known.join(mixed, "region"), "mixed-regions")
+        F.count("*").alias("n"), F.count_if(home).alias("at_home"),
+        F.sum(F.xxhash64("point", "reach").cast("decimal(38,0)")).alias("points"))
+    mixed = (groups.groupBy("region").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n"),
+                                          F.sum("at_home").alias("at_home"), F.sum("points").alias("points"))
+             .where("n > most.n AND at_home > 0").groupBy("n", "points").agg(F.min(F.struct("region", "most", "at_home")).alias("r"))
+             .select("r.region", F.col("r.most.label").alias("main"), "r.at_home", (F.col("n") - F.col("r.most.n")).alias("others")))
+    return stored(known.join(mixed, "region").select(
+        "region", "point", "size", "reach", "label", F.least("at_home", "others").alias("n_to_meet"),
+        F.when(F.col("at_home") < F.col("others"), home).otherwise(F.col("label") != F.col("main")).alias("to_meet")), "mixed-regions")
 
 
-def _link_regions(firsts: DataFrame, members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
+def _may_link(size: Column, reach: Column, other_size: Column, other_reach: Column, percent: int) -> Column:
+    """Whether two sets can share enough if their first common shingle is the region's."""
+    return percent * (size + other_size) <= (100 + percent) * F.least(reach, other_reach)
+
+
+def _link_regions(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Labels of all points that links within the regions join to others.
 
-    ``firsts`` has one region of each point. Joining those first, with a single pivot each, already
-    connects most large groups of near copies, which the other regions then need not look into.
+    The first rounds have one pivot per region, the same one in many regions, and mostly from its largest
+    group. They connect most large groups of near copies, so that few of their pairs are ever compared.
     """
     near = 1 - percent / 100
     links = labels = checked = None
-    leaf = F.col("others") <= LEAF_POINTS
-    like_size = 100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")
-    grouped = _labelled(firsts, None)
-    for turn in count(-1):
-        part = F.pmod(F.xxhash64("point", F.lit(turn)), F.lit(FIRST_PIVOTS << turn if turn >= 0 else 1))
-        if turn >= 0:
-            part = F.when(leaf, F.col("point")).otherwise(part)
-        pivots = grouped.where("label != main").groupBy("region", part.alias("part")).agg(F.min_by(F.struct(
-            F.col("point").alias("pivot"), F.col("label").alias("pivot_label"), F.col("size").alias("pivot_size")), "point").alias("p"))
+    leaf = F.col("n_to_meet") <= LEAF_POINTS
+    may_link = _may_link(F.col("size"), F.col("reach"), F.col("pivot_size"), F.col("pivot_reach"), percent)
+    # Of near copies, those with the fewest shingles of their own are close to most others.
+    central = F.round(1 - F.col("reach") / F.col("size"), 2)
+    grouped, single, splits = _labelled(members, None, percent), True, 0
+    left = grouped.where("to_meet").count()
+    for turn in count():
+        if not left:
+            return labels
+        order = F.xxhash64("point", F.lit(turn))
+        part = F.lit(0) if single else F.when(leaf, F.col("point")).otherwise(F.pmod(order, F.lit(FIRST_PIVOTS << splits)))
+        pivots = (grouped if single else grouped.where("to_meet")).groupBy("region", part.alias("part")).agg(F.min_by(F.struct(
+            F.col("point").alias("pivot"), F.col("label").alias("pivot_label"), F.col("size").alias("pivot_size"),
+            F.col("reach").alias("pivot_reach")), F.struct(central, order)).alias("p"))
         pairs = grouped.join(pivots.select("region", "p.*"), "region").where("label != pivot_label")
-        if turn >= 0:
-            pairs = pairs.where(~leaf | (((F.col("label") == F.col("main")) | (F.col("pivot") < F.col("point"))) & like_size))
+        pairs = pairs.where(may_link if single else ~leaf | ((~F.col("to_meet") | (F.col("pivot") < F.col("point"))) & may_link))
         pairs = pairs.select("pivot", "point").distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["pivot", "point"], "left_anti")
@@ -198,24 +228,25 @@ def _link_regions(firsts: DataFrame, members: DataFrame, texts: DataFrame, size:
         if not new.isEmpty():
             links = new if links is None else links.unionAll(new)
             labels = connected_groups(links)
-        if turn < 0:
-            grouped = _labelled(members, labels)
-        else:
-            large = grouped.where(~leaf)
-            if large.isEmpty():
-                return labels
-            # Pivots have met all others of their region. The rest splits around one of them.
-            pivots = stored(pivots.join(large.select("region").distinct(), "region", "left_semi").select("region", "p.pivot"), "pivots")
-            still = _labelled(large.select("region", "point", "size"), labels)
-            rest = (still.join(pivots.withColumnRenamed("pivot", "point"), ["region", "point"], "left_anti")
-                    .join(pivots.groupBy("region").agg(F.min("pivot").alias("pivot")), "region")
-                    .join(checked.select("pivot", "point", "distance"), ["pivot", "point"], "left"))
-            inner = F.when(F.coalesce("distance", F.lit(0.0)) <= 2 * near + 1e-9, F.lit(0))
-            outer = F.when(F.coalesce("distance", F.lit(1.0)) > near - 1e-9, F.lit(1))
-            grouped = _labelled(rest.select("region", "point", "size", F.explode(F.array_compact(F.array(inner, outer))).alias("side")).select(
-                F.xxhash64("region", "side").alias("region"), "point", "size"), labels)
-        if grouped.isEmpty():
+        if single:
+            grouped, before = _labelled(grouped.select(*members.columns), labels, percent), left
+            left = grouped.where("to_meet").count()
+            single = left < SETTLING * before
+            continue
+        large = grouped.where(~leaf)
+        if large.isEmpty():
             return labels
+        # Pivots have met all others of their region. The rest splits around one of them.
+        pivots = stored(pivots.join(large.select("region").distinct(), "region", "left_semi").select("region", "p.pivot"), "pivots")
+        still = _labelled(large.select(*members.columns), labels, percent)
+        rest = (still.join(pivots.withColumnRenamed("pivot", "point"), ["region", "point"], "left_anti")
+                .join(pivots.groupBy("region").agg(F.min("pivot").alias("pivot")), "region")
+                .join(checked.select("pivot", "point", "distance"), ["pivot", "point"], "left"))
+        inner = F.when(F.coalesce("distance", F.lit(0.0)) <= 2 * near + 1e-9, F.lit(0))
+        outer = F.when(F.coalesce("distance", F.lit(1.0)) > near - 1e-9, F.lit(1))
+        grouped = _labelled(rest.select("region", "point", "size", "reach", F.explode(F.array_compact(F.array(inner, outer))).alias("side")).select(
+            F.xxhash64("region", "side").alias("region"), "point", "size", "reach"), labels, percent)
+        left, splits = grouped.where("to_meet").count(), splits + 1
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -233,7 +264,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     last = np.array([r.shared for r in shared.collect()][::-1], np.int64).view(np.uint64)
 
     pairs = _regions(docs, size, percent, last, None).groupBy("region").agg(
-        F.min("point").alias("low"), F.max("point").alias("high")).where("low != high")
+        F.min("point").alias("low"), F.max("point").alias("high"), F.bool_or("home").alias("home")).where("home AND low != high")
     slot = F.shiftrightunsigned("region", 64 - SCREEN_BITS)
     bits = pairs.groupBy(F.shiftright(slot, 6).alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(region, {64 - SCREEN_BITS}) & 63 as int))")).alias("bits"))
@@ -242,11 +273,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     screen[marked["at"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64).view(np.uint64)
 
     points = stored(_regions(docs, size, percent, last, screen), "region-points")
-    members = points.select(F.explode("regions").alias("region"), "point", "size").distinct()
+    members = points.select(F.explode(F.arrays_zip("regions", "reaches")).alias("r"), "point", "size").select(
+        F.col("r.regions").alias("region"), "point", "size", F.col("r.reaches").alias("reach")).distinct()
     # Copies of a point in other batches have the same shingles, so any of their texts will do.
     texts = stored(points.select("point", "text").dropDuplicates(["point"]), "point-texts")
-    firsts = points.select(F.col("regions")[0].alias("region"), "point", "size").distinct()
-    labels = _link_regions(firsts, members, texts, size, percent)
+    labels = _link_regions(members, texts, size, percent)
     if labels is None:
         labels = spark.createDataFrame([], "node bigint, label bigint")
     labelled = profiles.select("doc_id", "n_shingles", "point").join(

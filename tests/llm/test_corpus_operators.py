@@ -59,6 +59,9 @@ def test_near_duplicate_groups_equal_brute_force(spark, odd_texts, monkeypatch,
             for _ in range(rng.randint(0, 5)):
                 copy[rng.randrange(len(copy))] = f"n{rng.random()}"
             texts.append(" ".join(copy))
+    passage = [f"p{k}" for k in range(60)]
+    for i in range(24):  # a common passage and some words of their own: only the shortest ones link
+        texts.append(" ".join(passage + [f"own{i}-{k}" for k in range(i)]))
     sets = []
     for text in texts:
         w = WORD.findall(lower(text))
