@@ -7,6 +7,8 @@ its score is ``confidence_percent / 100``. Rows whose outcome is neither
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from gridlens.operators import features as FE
 from gridlens.operators import metrics as M
 from gridlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def bids_table(spark: SparkSession, data_dir: str, name: str = "bids") -> DataFrame:
     return read_table(spark, data_dir, name)
@@ -86,9 +90,12 @@ def labeled_bid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_bid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bid as its id and the vector of each clustering feature set."""
+    """Every bid as its id and the vector of each clustering feature set; unusable sets are logged as errors."""
     specs = [(s, cols) for s, cols, _, _ in cluster_specs(spark, data_dir)]
-    return FE.keyed_vectors(bids_table(spark, data_dir), specs)[0]
+    vectors, errors = FE.keyed_vectors(bids_table(spark, data_dir), specs)
+    for spec_id, problem in errors.items():
+        log.error("feature set %s gives no vectors: %s", spec_id, problem)
+    return vectors
 
 
 def bid_split(spark: SparkSession, data_dir: str) -> DataFrame:
