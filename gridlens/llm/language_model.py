@@ -62,8 +62,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.bincount(codes[train], minlength=len(words))
             context = np.append(_START, tokens[:-1])
             context[ends[:-1]] = _START
-            pair, at, times = np.unique(W.mix(context[train] * _PAIR + tokens[train]), return_index=True, return_counts=True)
-            at, times = at[times > 1], times[times > 1]
+            _, at, times = np.unique(W.mix(context[train] * _PAIR + tokens[train]), return_index=True, return_counts=True)
             yield _row([uuid.uuid4().int >> 65, batch.column(0).slice(own.start, block.rows), held_all[own],
                         ends.astype(np.int32), codes.astype(np.int32), words.view(np.int64), counts,
                         context[train][at].view(np.int64), tokens[train][at].view(np.int64), times])
@@ -84,7 +83,6 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     n_tokens, n_words = int(total[0]), int(total[1])
     starts = blocks.select(F.explode(F.arrays_zip("held_out"))).where("NOT col.held_out").count()
 
-    # Pairs that occur once in a block count as unseen there, as rare pairs do in any pruned model.
     arcs = (blocks.select(F.explode(F.arrays_zip("contexts", "followers", "times")).alias("p"))
             .groupBy("p.contexts", "p.followers").agg(F.sum("p.times").alias("c"))
             .orderBy(F.desc("c"), "contexts", "followers").limit(MAX_ARCS).toPandas())

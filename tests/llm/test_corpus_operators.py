@@ -88,6 +88,34 @@ def test_word_model_scores(spark, odd_texts):
         assert math.isclose(found[i].base_score, base, rel_tol=1e-9) and found[i].score <= 0
 
 
+def backoff_scores(tokens, held_out):
+    """Scores with exact counts of all word pairs; a text's start is a state too."""
+    train = [t for t, held in zip(tokens, held_out) if not held]
+    counts = Counter(w for t in train for w in t)
+    pairs = Counter(p for t in train for p in zip(["<start>", *t], t))
+    seen = counts + Counter({"<start>": len(train)})
+    followers = Counter(state for state, _ in pairs)
+    total = sum(counts.values()) + len(counts) + 1
+
+    def step(state, word):
+        root = (counts[word] + 1) / total
+        if not seen[state]:
+            return root
+        return (max(pairs[state, word] - 0.75, 0) + 0.75 * followers[state] * root) / seen[state]
+
+    return [sum(math.log10(step(*p)) for p in zip(["<start>", *t], t)) for t in tokens]
+
+
+@pytest.mark.parametrize("parts", [1, 9])
+def test_pair_scores_do_not_depend_on_partitions(spark, odd_texts, parts):
+    texts = odd_texts + [f"one pair in each text {i}" for i in range(9)]
+    docs = docs_of(spark, texts).repartition(parts, "doc_id")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 3 == 0).collect()}
+    tokens = [WORD.findall(lower(t)) + [None] for t in texts]
+    for i, score in enumerate(backoff_scores(tokens, [i % 3 == 0 for i in range(len(texts))])):
+        assert math.isclose(found[i], score, rel_tol=1e-9)
+
+
 def test_archives_round_trip(spark, tmp_path):
     # Payloads that look like records, made up for the test.
     pages = [None, "", "a", "a", "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n", "WARC/1.1\r\n" * 30, "é"]
