@@ -1,13 +1,14 @@
 """Log-probabilities of texts under a weighted backoff automaton learned from the corpus.
 
-States are the start of a text and every word that begins a kept two-word sequence. An arc for such
+States are the start of a text and every word that begins a two-word sequence. An arc for such
 a sequence has its discounted probability; a failure arc leads to the root, where each word has an
 add-one probability, and costs the weight that the discounts left over. A text is read once from
 left to right, carrying the state and adding up log-probabilities.
 
-Word counts are exact over all training texts and never gathered in one place: texts are stored as
-blocks with a dictionary of their own, and only the counts of a block's own words travel to it. The
-arcs are the ``MAX_ARCS`` most frequent word pairs, so the automaton has a fixed size.
+Counts of words and word pairs are exact over all training texts and never gathered in one place:
+texts are stored as blocks with a dictionary of their own, and only the counts of a block's own words
+and pairs travel to it. Pairs are summed in ranges of their keys. Keys are hashes, so each range has
+an even share of the pairs however common some are, and the number of ranges follows the corpus.
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ from gridlens.llm import words as W
 from gridlens.llm.storage import stored
 from gridlens.sources.tables import read_table
 
-MAX_ARCS = 1 << 20
 DISCOUNT = 0.75
 BLOCK_BYTES = 1 << 22
+RANGE_TOKENS = 1 << 20
 _START, _END = np.uint64(1), np.uint64(2)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 _BLOCK_SCHEMA = ("block bigint, doc_id array<bigint>, held_out array<boolean>, ends array<int>, codes array<int>, "
-                 "words array<bigint>, counts array<bigint>, contexts array<bigint>, followers array<bigint>, times array<bigint>")
+                 "words array<bigint>, counts array<bigint>")
 
 
 def _row(values: list) -> pa.RecordBatch:
@@ -60,12 +61,58 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             train = np.repeat(~held_all[own], n)
             words, codes = np.unique(tokens, return_inverse=True)
             counts = np.bincount(codes[train], minlength=len(words))
-            context = np.append(_START, tokens[:-1])
-            context[ends[:-1]] = _START
-            _, at, times = np.unique(W.mix(context[train] * _PAIR + tokens[train]), return_index=True, return_counts=True)
             yield _row([uuid.uuid4().int >> 65, batch.column(0).slice(own.start, block.rows), held_all[own],
-                        ends.astype(np.int32), codes.astype(np.int32), words.view(np.int64), counts,
-                        context[train][at].view(np.int64), tokens[train][at].view(np.int64), times])
+                        ends.astype(np.int32), codes.astype(np.int32), words.view(np.int64), counts])
+
+
+def _pairs(ends: np.ndarray, codes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of a block's distinct word pairs in order, the state that each begins with, and every token's pair."""
+    state = np.append(_START, words[codes[:-1]])
+    state[ends[:-1]] = _START
+    pair, at, of_token = np.unique(W.mix(state * _PAIR + words[codes]), return_index=True, return_inverse=True)
+    return pair, state[at], of_token
+
+
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.astype(np.int64, copy=False)))
+
+
+def _add_up(pieces: pa.Table) -> pa.Table:
+    """Corpus-wide counts of one range's pairs for every block, and how many followers each state has there."""
+    lists = pieces["pairs"].combine_chunks()
+    pairs, states, times = (pieces[c].combine_chunks().flatten().to_numpy() for c in ("pairs", "states", "times"))
+    _, at, of = np.unique(pairs, return_index=True, return_inverse=True)
+    total = np.bincount(of, times).astype(np.int64)
+    states, followers = np.unique(states[at[total > 0]], return_counts=True)
+    in_first_row = np.append(0, np.full(len(lists), len(states)))
+    return pa.table({"block": pieces["block"], "part": pieces["part"],
+                     "times": _lists(np.append(0, np.cumsum(lists.value_lengths().to_numpy())), total[of]),
+                     "states": _lists(in_first_row, states), "followers": _lists(in_first_row, followers)})
+
+
+def _pair_counts(blocks: DataFrame, n_tokens: int) -> DataFrame:
+    """The result of ``_add_up`` for all blocks, cut into ranges of about ``RANGE_TOKENS`` tokens' pairs."""
+    shift = np.uint64(64 - max(1, (n_tokens // RANGE_TOKENS).bit_length()))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                held, ends, codes, words = (batch.column(k)[i].values.to_numpy(zero_copy_only=False) for k in range(1, 5))
+                pair, state, of_token = _pairs(ends, codes, words.view(np.uint64))
+                train = np.repeat(~held.astype(bool), np.diff(np.append(0, ends)))
+                times = np.bincount(of_token[train], minlength=len(pair))
+                part = (pair >> shift).astype(np.int64)
+                begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+                offsets = np.append(begins, len(pair))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(begins), batch.column(0)[i].as_py())), pa.array(part[begins]),
+                     _lists(offsets, pair.view(np.int64)), _lists(offsets, state.view(np.int64)), _lists(offsets, times)],
+                    ["block", "part", "pairs", "states", "times"])
+
+    return (blocks.select("block", "held_out", "ends", "codes", "words")
+            .mapInArrow(cut, "block bigint, part bigint, pairs array<bigint>, states array<bigint>, times array<bigint>")
+            .groupBy("part").applyInArrow(
+                _add_up, "block bigint, part bigint, times array<bigint>, states array<bigint>, followers array<bigint>"))
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -81,41 +128,31 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                     .groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("c")), "word-counts")
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     n_tokens, n_words = int(total[0]), int(total[1])
-    starts = blocks.select(F.explode(F.arrays_zip("held_out"))).where("NOT col.held_out").count()
-
-    arcs = (blocks.select(F.explode(F.arrays_zip("contexts", "followers", "times")).alias("p"))
-            .groupBy("p.contexts", "p.followers").agg(F.sum("p.times").alias("c"))
-            .orderBy(F.desc("c"), "contexts", "followers").limit(MAX_ARCS).toPandas())
-    context = arcs["contexts"].to_numpy(np.int64).view(np.uint64)
-    key = W.mix(context * _PAIR + arcs["followers"].to_numpy(np.int64).view(np.uint64))
-    order = np.argsort(key)
-    arc_key, arc_mass = key[order], arcs["c"].to_numpy(np.float64)[order] - DISCOUNT
-    states, state_of = np.unique(context, return_inverse=True)
-    mass = np.bincount(state_of, arcs["c"].to_numpy(np.float64) - DISCOUNT, minlength=len(states))
-
-    def look_up(table: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        if not len(table):
-            return np.zeros(len(wanted))
-        at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
-        return np.where(table[at] == wanted, values[at], 0.0)
+    size = blocks.agg(F.sum(F.size(F.filter("held_out", lambda held: ~held))), F.sum(F.element_at("ends", -1))).first()
+    starts = int(size[0] or 0)
+    pairs = stored(_pair_counts(blocks, int(size[1] or 0)), "pair-counts")
+    followers = (pairs.select(F.explode(F.arrays_zip("states", "followers")).alias("s"))
+                 .groupBy(F.col("s.states").alias("word")).agg(F.sum("s.followers").alias("followers")))
+    first_words = followers.where(F.col("word") == int(_START)).first()
+    begin = DISCOUNT * first_words["followers"] / starts if first_words else 1.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                doc_id, held, ends, codes, words, at, found = (batch.column(k)[i].values for k in range(7))
+                doc_id, held, ends, codes, words, at, found, next_words, times = (
+                    batch.column(k)[i].values for k in range(9))
                 ends, codes = ends.to_numpy(), codes.to_numpy()
                 words = words.to_numpy().view(np.uint64)
-                c = np.zeros(len(words))
+                c, n_next = np.zeros(len(words)), np.zeros(len(words))
                 if at is not None:
-                    c[at.to_numpy()] = found.to_numpy()
+                    c[at.to_numpy()], n_next[at.to_numpy()] = found.to_numpy(), next_words.to_numpy()
                 root = (c + 1) / (n_tokens + n_words + 1)
                 # Of what a state saw, the discounted arcs have their share and the failure arc the rest.
-                left = 1 - look_up(states, mass, words) / np.maximum(c, 1)
-                begin = 1 - look_up(states, mass, np.array([_START]))[0] / max(starts, 1)
+                left = np.where(c > 0, DISCOUNT * n_next / np.maximum(c, 1), 1.0)
                 first = np.append(0, ends[:-1])
-                seen, fail, state = np.append(1.0, c[codes[:-1]]), np.append(1.0, left[codes[:-1]]), np.append(_START, words[codes[:-1]])
-                seen[first], fail[first], state[first] = starts, begin, _START
-                arc = look_up(arc_key, arc_mass, W.mix(state * _PAIR + words[codes])) / np.maximum(seen, 1)
+                seen, fail = np.append(1.0, c[codes[:-1]]), np.append(1.0, left[codes[:-1]])
+                seen[first], fail[first] = starts, begin
+                arc = np.maximum(times.to_numpy()[_pairs(ends, codes, words)[2]] - DISCOUNT, 0) / np.maximum(seen, 1)
                 steps = [np.log10(root[codes]), np.log10(arc + fail * root[codes])]
                 yield pa.RecordBatch.from_arrays(
                     [doc_id, held, pa.array(np.diff(np.append(0, ends)).astype(np.int64)),
@@ -123,11 +160,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                      pa.array(np.full(len(ends), n_tokens)), *[pa.array(np.add.reduceat(s, first)) for s in steps]],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    # At most one row per block and word, and each block gets back no more than its dictionary.
+    # At most one row per block and word, and each block gets back no more than its dictionary and its pairs.
     wanted = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    known = (wanted.join(counts, "word").groupBy("block").agg(F.collect_list(F.struct("at", "c")).alias("known"))
-             .select("block", F.col("known.at").alias("at"), F.col("known.c").alias("c")))
-    return blocks.join(known, "block", "left").select("doc_id", "held_out", "ends", "codes", "words", "at", "c").mapInArrow(
+    states = counts.join(followers, "word", "left").select("word", F.struct("c", F.coalesce("followers", F.lit(0)).alias("n")).alias("s"))
+    known = (wanted.join(states, "word").groupBy("block").agg(F.collect_list(F.struct("at", "s.c", "s.n")).alias("known"))
+             .select("block", F.col("known.at").alias("at"), F.col("known.c").alias("c"), F.col("known.n").alias("n")))
+    own_pairs = pairs.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "times"))).alias("parts")).select(
+        "block", F.flatten("parts.times").alias("times"))
+    return blocks.join(known, "block", "left").join(own_pairs, "block").select(
+        "doc_id", "held_out", "ends", "codes", "words", "at", "c", "n", "times").mapInArrow(
         run, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 

@@ -116,6 +116,14 @@ def test_pair_scores_do_not_depend_on_partitions(spark, odd_texts, parts):
         assert math.isclose(found[i], score, rel_tol=1e-9)
 
 
+def test_every_pair_of_a_large_corpus_counts(spark):
+    rng = random.Random(11)
+    texts = [" ".join(f"w{rng.randrange(4000)}" for _ in range(20_000)) for _ in range(70)]
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs_of(spark, texts), F.lit(False)).collect()}
+    scores = backoff_scores([t.split(" ") + [None] for t in texts], [False] * len(texts))
+    assert all(math.isclose(found[i], score, rel_tol=1e-9) for i, score in enumerate(scores))
+
+
 def test_archives_round_trip(spark, tmp_path):
     # Payloads that look like records, made up for the test.
     pages = [None, "", "a", "a", "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n", "WARC/1.1\r\n" * 30, "é"]
