@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridlens.sources.tables import read_table
 
-#: label, keyword, and the license's names as a pattern over lower-case words
+#: label, keyword, and the license's names as a pattern over lower-case words; each of the names holds the keyword
 LICENSES = [
     ("0bsd", "bsd", r"(?:0bsd|zero clause bsd|bsd zero clause)"),
     ("afl", "academic", r"academic free license"),
@@ -30,8 +30,10 @@ LICENSES = [
     ("bsd", "bsd", r"(?:(?:new|simplified|modified|revised|original|2 clause|3 clause|4 clause) )?bsd(?: 2 clause| 3 clause)?(?: style)? license"),
     ("bsl", "boost", r"boost software license"),
     ("busl", "business", r"business source license"),
-    ("cc0", "cc0", r"(?:creative commons zero|cc0)(?: 1 0)?(?: universal)?"),
-    ("cc-by", "cc by", r"(?:creative commons attribution|cc by)(?! (?:nc|sa|nd|non|share|no))"),
+    ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
+    ("cc0", "commons zero", r"creative commons zero(?: 1 0)?(?: universal)?"),
+    ("cc-by", "cc by", r"cc by(?! (?:nc|sa|nd|non|share|no))"),
+    ("cc-by", "commons attribution", r"creative commons attribution(?! (?:nc|sa|nd|non|share|no))"),
     ("cc-by-nc", "cc by nc", r"cc by nc(?! (?:sa|nd))"),
     ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd"),
     ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa"),
@@ -48,7 +50,8 @@ LICENSES = [
     ("isc", "isc", r"isc license"),
     ("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public license"),
     ("lppl", "latex", r"latex project public license"),
-    ("mit", "mit", r"(?:mit|expat|mit x11)(?: style)? license"),
+    ("mit", "mit", r"(?:mit|mit x11)(?: style)? license"),
+    ("mit", "expat", r"expat(?: style)? license"),
     ("mpl", "mozilla", r"mozilla public license"),
     ("ms-pl", "microsoft", r"microsoft public license"),
     ("ms-rl", "microsoft", r"microsoft reciprocal license"),
@@ -86,15 +89,16 @@ SENTENCES = [
 ]
 #: phrases whose plain occurrence is always reported, with their labels
 PHRASES = {"apache license": "apache", "general public license": "gpl", "mit license": "mit"}
-#: a text without any of these holds no signature
-HINTS = ["licen", "cc by", "cc-by", "cc0", "cecill", "wtfpl", "0bsd", "clause bsd", "bsd zero", "bsd-zero", "creative commons", "hereby granted",
-         "permission to use", "redistribution", "as is", "public domain"]
+#: a text without any of these holds no signature; single words, as any space or sign may part two
+HINTS = ["licen", "cc0", "cecill", "wtfpl", "0bsd", "clause", "commons", "hereby", "permission", "redistribution", "warranty", "unencumbered"]
 
 # All ASCII but digits and letters parts words. Listed one by one, the characters become a bit set in
 # Java's patterns, which is several times faster than ranges.
 _PARTING = "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum())
 WORD = f"[^{_PARTING}]++"
 NOT_WORD = f"[{_PARTING}]++"
+#: "cc by" in the text as it is; "cc" alone is part of many words
+CC_BY = f"cc{NOT_WORD}by"
 
 
 def signatures() -> list[tuple[str, str, int, str]]:
@@ -160,7 +164,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
     whole = F.coalesce(F.col(text), F.lit(""))
     # As an array's element the lower-case text is computed once for all hints.
     hinted = F.exists(F.array(F.lower(whole)), lambda t: reduce(
-        lambda a, b: a | b, [F.contains(t, F.lit(h)) for h in HINTS]))
+        lambda a, b: a | b, [*(F.contains(t, F.lit(h)) for h in HINTS), F.contains(t, F.lit("cc")) & F.regexp_like(t, F.lit(CC_BY))]))
     only_words = F.concat(F.lit(" "), F.regexp_replace(
         F.translate(whole, string.ascii_uppercase, string.ascii_lowercase), NOT_WORD, " "), F.lit(" "))
     any_phrase = "(?<= )(?:" + "|".join(PHRASES) + ")(?= )"

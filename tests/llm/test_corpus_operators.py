@@ -183,6 +183,35 @@ def test_license_statements(spark):
     assert (found[1].n_base, found[1].first_word, found[1].last_word) == (2, 0, 2)
 
 
+def test_every_license_name_is_found(spark):
+    names = {
+        "0bsd": "0BSD|Zero-Clause BSD|BSD Zero Clause", "afl": "Academic Free License", "agpl": "Affero General Public License",
+        "apache": "Apache Software License", "apsl": "Apple Public Source License", "artistic": "Artistic License",
+        "beerware": "Beerware License|Beer-ware License", "blueoak": "Blue Oak Model License", "bsd": "BSD 3-clause License",
+        "bsl": "Boost Software License", "busl": "Business Source License", "cc0": "CC0|Creative Commons Zero",
+        "cc-by": "CC-BY|CC  BY 4.0|Creative Commons Attribution 4.0", "cc-by-nc": "CC-BY-NC", "cc-by-nc-nd": "CC BY-NC-ND",
+        "cc-by-nc-sa": "CC BY-NC-SA", "cc-by-nd": "CC BY-ND", "cc-by-sa": "CC BY-SA",
+        "cddl": "Common Development and Distribution License", "cecill": "CeCILL", "cpl": "Common Public License",
+        "ecl": "Educational Community License", "epl": "Eclipse Public License", "eupl": "European Union Public Licence",
+        "fdl": "GNU Free Documentation License", "gpl": "GNU General Public License", "isc": "ISC License",
+        "lgpl": "Lesser General Public License|Library General Public License", "lppl": "LaTeX Project Public License",
+        "mit": "MIT License|Expat License|MIT X11 License", "mpl": "Mozilla Public License", "ms-pl": "Microsoft Public License",
+        "ms-rl": "Microsoft Reciprocal License", "ncsa": "NCSA Open Source License", "odbl": "Open Database License",
+        "ofl": "SIL Open Font License", "openssl": "OpenSSL License", "osl": "Open Software License", "php": "PHP License",
+        "postgresql": "PostgreSQL Licence", "psf": "Python Software Foundation License", "unlicense": "The Unlicense",
+        "upl": "Universal Permissive License", "wtfpl": "WTFPL", "zlib": "zlib/libpng License", "zpl": "Zope Public License"}
+    assert set(names) == {label for label, _, _ in license_scan.LICENSES}
+    cases = [(label, name) for label, all_names in names.items() for name in all_names.split("|")] + [
+        ("mit", "Permission is hereby\ngranted, free of charge, to any person obtaining a copy"),
+        ("isc", "Permission  to use, copy, modify, and/or distribute this software for any purpose"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without modification"),
+        ("zlib", "This software is provided 'as-is', without any express or implied warranty."),
+        ("unlicense", "free and unencumbered software released into the public\ndomain")]
+    cases += [(label, text.replace(" ", "\n")) for label, text in cases]
+    found = {r.doc_id: r.labels.split(",") for r in license_scan.scan_licenses(docs_of(spark, [t for _, t in cases])).collect()}
+    assert [case for i, case in enumerate(cases) if case[0] not in found[i]] == []
+
+
 def test_empty_tables(spark):
     none = docs_of(spark, ["x"]).where("false")
     for operator in (quality_rules.judge, line_dedup.dedup_lines, jaccard_join.near_duplicate_groups, passages.repeated_passages,
