@@ -1,10 +1,10 @@
 """Passages that documents repeat from one another, exactly or with small changes.
 
-Runs of ``SEED_WORDS`` words serve as seeds. Of every ``SEED_WINDOW`` neighbouring seeds the one with
-the smallest key is kept, so documents that share a longer run keep the same seed in it. Each seed
-points to its first occurrence in the corpus. The matches of a document with a source are
-chained in the order that both have in common, a Fenwick tree giving each match its best
-predecessor under gap costs, and the chains are aligned word by word.
+Short runs of words serve as seeds. Of neighbouring seeds the one with the smallest key is kept, so
+documents that share a longer run keep the same seed in it, also between many changes.
+Each seed points to the first document that holds it. The matches
+of a document with a source are chained in the order that both have in common, a Fenwick tree giving
+each match its best predecessor under gap costs, and the chains are aligned word by word.
 """
 
 from __future__ import annotations
@@ -13,41 +13,95 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm import words as W
 from gridlens.llm.storage import stored
 from gridlens.sources.tables import read_table
 
-SEED_WORDS = 8
-SEED_WINDOW = 32
+SEED_WORDS = 4
+#: words of a seed, and of how many neighbouring ones one is kept
+SEEDS = [(SEED_WORDS, 4)]
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 MAX_GAP = 64
 GAP_COST = 0.05
+#: matches of a pair that lie closer together are a common phrase
+MIN_SPREAD = 16
+#: words skipped at once where a passage goes on behind a change without a seed
+MAX_SKIP = 3
+BLOCK_BYTES = 1 << 22
+RANGE_CHARS = 1 << 23
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for block in W.blocks(batch.column(1)):
-            words = W.words_of(block)
-            at, key = W.windows(words, SEED_WORDS)
-            row = words.row[at]
-            kept = np.zeros(len(at), bool)
-            if len(at) >= SEED_WINDOW:
-                groups = np.lib.stride_tricks.sliding_window_view(key, SEED_WINDOW)
-                least = np.arange(len(groups)) + groups.argmin(axis=1)
-                kept[least[row[:len(groups)] == row[SEED_WINDOW - 1:]]] = True
-            sizes = np.bincount(row, minlength=block.rows)
-            begins = np.cumsum(sizes) - sizes
-            for i in np.flatnonzero((sizes > 0) & (sizes < SEED_WINDOW)):
-                kept[begins[i] + key[begins[i]: begins[i] + sizes[i]].argmin()] = True
-            first_word = np.searchsorted(words.row, row[kept])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key[kept].view(np.int64)), pa.array(ids[block.first + row[kept]]),
-                 pa.array((at[kept] - first_word).astype(np.int32))], ["seed", "doc_id", "at"])
+def _kept(row: np.ndarray, key: np.ndarray, window: int) -> np.ndarray:
+    """Marks the smallest of every ``window`` neighbouring keys of a row; of a row with fewer, the smallest of all."""
+    kept = np.zeros(len(key), bool)
+    if len(key) >= window:
+        least = np.arange(len(key) - window + 1)
+        for k in range(1, window):
+            other = np.arange(k, len(least) + k)
+            least = np.where(key[other] < key[least], other, least)
+        kept[least[row[:len(least)] == row[window - 1:]]] = True
+    begins = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(row) else np.zeros(0, np.int64)
+    for a, b in zip(begins, np.append(begins[1:], len(row))):
+        if b - a < window:
+            kept[a + key[a:b].argmin()] = True
+    # A word repeated over and over has the same seed everywhere; the first one stands for all.
+    kept[1:] &= (key[1:] != key[:-1]) | (row[1:] != row[:-1])
+    return kept
+
+
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def _links(pieces: pa.Table) -> pa.Table:
+    """Matches of one range's seeds with the first document that holds them."""
+    seed, doc, at = (pieces[c].combine_chunks().flatten().to_numpy() for c in ("seeds", "docs", "at"))
+    order = np.lexsort((at, doc, seed))
+    seed, doc, at = seed[order], doc[order], at[order]
+    new_seed = np.append(True, seed[1:] != seed[:-1])
+    first = np.flatnonzero(new_seed)[np.cumsum(new_seed) - 1]
+    i = np.flatnonzero(doc != doc[first])
+    j = first[i]
+    return pa.table({"doc_id": doc[i], "source_id": doc[j], "at": at[i],
+                     "source_at": at[j]})
+
+
+def _matches(docs: DataFrame) -> DataFrame:
+    """Places of equal seeds in a document and a source. Seeds meet in ranges of their keys, which are even shares."""
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    shift = np.uint64(64 - max(1, (size // RANGE_CHARS).bit_length()))
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for block in W.blocks(batch.column(1), BLOCK_BYTES):
+                words = W.words_of(block)
+                first_word = np.searchsorted(words.row, np.arange(block.rows))
+                found = []
+                for size, window in SEEDS:
+                    at, key = W.windows(words, size)
+                    kept = _kept(words.row[at], key, window)
+                    at, key = at[kept], key[kept]
+                    row = words.row[at]
+                    found.append((key, ids[block.first + row], (at - first_word[row]).astype(np.int32), np.full(len(at), size, np.int32)))
+                key, doc, at, length = map(np.concatenate, zip(*found))
+                if not len(key):
+                    continue
+                part = (key >> shift).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                part = part[order]
+                begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+                offsets = np.append(begins, len(part))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part[begins]), *[_lists(offsets, c[order]) for c in (key.view(np.int64), doc, at, length)]],
+                    ["part", "seeds", "docs", "at", "words"])
+
+    return (docs.mapInArrow(seeds, "part bigint, seeds array<bigint>, docs array<bigint>, at array<int>, words array<int>")
+            .groupBy("part").applyInArrow(_links, "doc_id bigint, source_id bigint, at int, source_at int"))
 
 
 def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -73,7 +127,7 @@ def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
         while k:
             best, k = max(best, tree[k]), k - (k & -k)
         gain = best[0] - GAP_COST * (d + s)
-        near = best[1] >= 0 and gain > 0 and max(d - matches[best[1]][0], s - matches[best[1]][1]) <= MAX_GAP + SEED_WINDOW
+        near = best[1] >= 0 and gain > 0 and max(d - matches[best[1]][0], s - matches[best[1]][1]) <= MAX_GAP + MIN_WORDS
         score.append(SEED_WORDS + gain if near else float(SEED_WORDS))
         before.append(best[1] if near else -1)
         pending.append(i)
@@ -104,35 +158,85 @@ def _edits(a: np.ndarray, b: np.ndarray) -> int:
 
 def _same(a: np.ndarray, b: np.ndarray) -> int:
     """How many leading words agree."""
-    n = min(len(a), len(b))
-    differ = np.flatnonzero(a[:n] != b[:n])
-    return int(differ[0]) if len(differ) else n
+    n, done, step = min(len(a), len(b)), 0, 32
+    while done < n:
+        differ = a[done: min(n, done + step)] != b[done: min(n, done + step)]
+        if (at := int(differ.argmax())) or differ[0]:
+            return done + at
+        done, step = done + step, 4 * step
+    return n
+
+
+def _beyond(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Equal runs that follow the start of both texts behind small changes: begin and end in each."""
+    runs, i, j, lost = [], 0, 0, 0
+    while lost <= MIN_WORDS * (1 - MIN_IDENTITY):
+        for cost, x, y in _SKIPS:
+            if i + x >= len(a) or j + y >= len(b) or a[i + x] != b[j + y]:
+                continue
+            n = _same(a[i + x: i + x + MIN_WORDS], b[j + y: j + y + MIN_WORDS])
+            if n >= 2 or n and x == y == 1:
+                break
+        else:
+            break
+        runs.append((i + x, i + x + n, j + y, j + y + n))
+        i, j, lost = i + x + n, j + y + n, max(0, lost + cost - n * (1 - MIN_IDENTITY))
+    return runs
+
+
+_SKIPS = sorted((max(x, y), x, y) for x in range(MAX_SKIP + 1) for y in range(MAX_SKIP + 1))
 
 
 def align(doc: np.ndarray, source: np.ndarray, matches: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int, float]]:
     """Passages along one chain: first and end word in both texts, and the share of equal words.
 
-    Matches grow to both sides as far as words agree. Gaps are aligned; one that is too long or too
-    different ends a passage.
+    Matches grow to both sides as far as words agree, and at the ends of the chain also behind small
+    changes. Of the equal runs in a row, the longest stretch with ``MIN_IDENTITY`` is a passage,
+    and so on to its left and right.
     """
-    run = None
+    runs: list[tuple[int, int, int, int]] = []
     for d, s in matches:
-        if run and d < run[1] and d - s == run[1] - run[3]:
+        end_d, end_s = runs[-1][1::2] if runs else (0, 0)
+        if runs and (d < end_d or s < end_s):
             continue
-        back = _same(doc[run[1] if run else 0: d][::-1], source[run[3] if run else 0: s][::-1]) if not run or (
-            d >= run[1] and s >= run[3]) else 0
+        back = _same(doc[end_d:d][::-1], source[end_s:s][::-1])
         ahead = _same(doc[d:], source[s:])
-        begin, end = (d - back, s - back), (d + ahead, s + ahead)
-        if run and begin[0] >= run[1] and begin[1] >= run[3]:
-            gap = doc[run[1]: begin[0]], source[run[3]: begin[1]]
-            if max(map(len, gap)) <= MAX_GAP and (edits := _edits(*gap)) <= 0.5 * max(end[0] - run[0], 1):
-                run = [run[0], end[0], run[2], end[1], run[4] + edits]
-                continue
-        if run:
-            yield run[0], run[1], run[2], run[3], 1 - run[4] / (run[1] - run[0])
-        run = [begin[0], end[0], begin[1], end[1], 0]
-    if run:
-        yield run[0], run[1], run[2], run[3], 1 - run[4] / (run[1] - run[0])
+        runs.append((d - back, d + ahead, s - back, s + ahead))
+    d, s = runs[0][0], runs[0][2]
+    left = [(d - b, d - a, s - y, s - x) for a, b, x, y in _beyond(doc[:d][::-1], source[:s][::-1])]
+    d, s = runs[-1][1], runs[-1][3]
+    right = [(d + a, d + b, s + x, s + y) for a, b, x, y in _beyond(doc[d:], source[s:])]
+    runs = left[::-1] + runs + right
+    edits = [0]
+    for (_, d, _, s), (next_d, _, next_s, _) in zip(runs, runs[1:]):
+        far = max(next_d - d, next_s - s) > MAX_GAP
+        edits.append(edits[-1] + (len(doc) + len(source) if far else _edits(doc[d:next_d], source[s:next_s])))
+    begins, ends, edits = np.array([r[0] for r in runs]), np.array([r[1] for r in runs]), np.array(edits)
+    # A stretch from run i to run j has the identity if low[i] <= high[j].
+    low, high = begins - edits / (1 - MIN_IDENTITY), ends - edits / (1 - MIN_IDENTITY)
+    open_parts = [(0, len(runs))]
+    while open_parts:
+        a, b = open_parts.pop()
+        if a == b or ends[b - 1] - begins[a] < MIN_WORDS:
+            continue
+        best_after = np.maximum.accumulate(high[a:b][::-1])
+        last = b - 1 - np.searchsorted(best_after, low[a:b] - 1e-6)
+        i = int((ends[last] - begins[a:b]).argmax())
+        i, j = a + i, int(last[i])
+        n = int(ends[j] - begins[i])
+        yield int(begins[i]), int(ends[j]), runs[i][2], runs[j][3], 1 - int(edits[j] - edits[i]) / n
+        open_parts += [(a, i), (j + 1, b)]
+
+
+def _thinned(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Matches at least ``MIN_SPREAD`` words apart where they have the same offset; runs grow over the others."""
+    last: dict[int, int] = {}
+    kept = []
+    for d, s in sorted(matches):
+        if d - last.get(d - s, -MIN_SPREAD) >= MIN_SPREAD:
+            last[d - s] = d
+            kept.append((d, s))
+    return kept
 
 
 def _keys(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -149,9 +253,9 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for d, s, found, a, b in zip(doc_id.to_pylist(), source_id.to_pylist(), matches.to_pylist(), _keys(text), _keys(source_text)):
             reached = -1
-            spans = [p for c in chain([(m["at"], m["source_at"]) for m in found]) for p in align(a, b, c)]
+            spans = [p for c in chain(_thinned([(m["at"], m["source_at"]) for m in found])) for p in align(a, b, c)]
             for p in sorted(spans):
-                if p[1] > reached and p[1] - p[0] >= MIN_WORDS and p[4] >= MIN_IDENTITY:
+                if p[1] > reached and p[1] - p[0] >= MIN_WORDS and p[4] >= MIN_IDENTITY - 1e-9:
                     out.append((d, s, *p))
                     reached = p[1]
         columns = list(zip(*out)) or [[]] * 7
@@ -163,21 +267,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least ``MIN_WORDS`` words that a document shares with an earlier one.
 
     One row per passage: ``doc_id``, ``source_id`` (a smaller id), word positions in both and the
-    ``identity``. Null or empty texts and rows without an id have none. Rows that repeat an id count
-    as one document.
+    ``identity``. Of passages that lie in another one of their document, only that one is given. Null
+    or empty texts and rows without an id have none. Rows that repeat an id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    seeds = stored(docs.mapInArrow(_seeds, "seed bigint, doc_id bigint, at int"), "passage-seeds")
-    first = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("other"),
-                                      F.min_by("at", "doc_id").alias("source_at")).where("source_id != other").drop("other")
-    pairs = (seeds.join(first, "seed").where("doc_id != source_id").groupBy("doc_id", "source_id")
-             .agg(F.collect_set(F.struct("at", "source_at")).alias("matches")))
+    pairs = stored(_matches(docs).groupBy("doc_id", "source_id").agg(
+        F.collect_set(F.struct("at", "source_at")).alias("matches"), (F.max("at") - F.min("at")).alias("spread"))
+        .where(F.col("spread") >= MIN_SPREAD).drop("spread"), "passage-pairs")
     texts = docs.dropDuplicates(["doc_id"])
-    return (pairs.join(texts, "doc_id")
-            .join(texts.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text")), "source_id")
-            .select("doc_id", "source_id", "matches", "text", "source_text")
-            .mapInArrow(_passages, "doc_id bigint, source_id bigint, first_word bigint, end_word bigint, "
-                                   "source_first_word bigint, source_end_word bigint, identity double"))
+    found = (pairs.join(texts, "doc_id")
+             .join(texts.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text")), "source_id")
+             .select("doc_id", "source_id", "matches", "text", "source_text")
+             .mapInArrow(_passages, "doc_id bigint, source_id bigint, first_word bigint, end_word bigint, "
+                                    "source_first_word bigint, source_end_word bigint, identity double"))
+    earlier = Window.partitionBy("doc_id").orderBy("first_word", F.desc("end_word"), "source_id", "source_first_word").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (found.withColumn("reached", F.max("end_word").over(earlier))
+            .where("reached IS NULL OR end_word > reached").drop("reached"))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

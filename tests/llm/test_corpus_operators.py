@@ -167,6 +167,22 @@ def test_passages_with_a_changed_word(spark):
     assert [(r.doc_id, r.source_id, r.first_word, r.end_word) for r in found] == [(1, 0, 50, 130)]
 
 
+@pytest.mark.parametrize("size, edits", [(60, 1), (60, 2), (60, 6), (100, 8), (100, 16)])
+def test_passages_with_spread_out_changes(spark, size, edits):
+    rng = random.Random(size + edits)
+    texts = []
+    for k in range(100):
+        passage = [f"p{k}-{i}" for i in range(size)]
+        changed = list(passage)
+        for i in rng.sample(range(2, size - 2), edits):
+            changed[i] = "new"
+        for words in (passage, changed):
+            own = [f"d{len(texts)}w{i}" for i in range(60)]
+            texts.append(" ".join(own[:30] + words + own[30:]))
+    found = {(r.doc_id, r.source_id) for r in passages.repeated_passages(docs_of(spark, texts)).collect()}
+    assert found <= {(i + 1, i) for i in range(0, 200, 2)} and len(found) >= 98
+
+
 def test_personal_data_and_its_repeats():
     # Made-up numbers and addresses.
     text = "Call +1 (555) 123-4567. Later (555) 123-4567, or a.b@mail.example.com from 10.0.0.255, version 2.0"
