@@ -125,12 +125,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     blocks = stored(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
                     .mapInArrow(_blocks, _BLOCK_SCHEMA), "token-blocks")
     counts = stored(blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
-                    .groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("c")), "word-counts")
+                    .groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("c")), "word-counts", free_shuffles=True)
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     n_tokens, n_words = int(total[0]), int(total[1])
     size = blocks.agg(F.sum(F.size(F.filter("held_out", lambda held: ~held))), F.sum(F.element_at("ends", -1))).first()
     starts = int(size[0] or 0)
-    pairs = stored(_pair_counts(blocks, int(size[1] or 0)), "pair-counts")
+    pairs = stored(_pair_counts(blocks, int(size[1] or 0)), "pair-counts", free_shuffles=True)
     followers = (pairs.select(F.explode(F.arrays_zip("states", "followers")).alias("s"))
                  .groupBy(F.col("s.states").alias("word")).agg(F.sum("s.followers").alias("followers")))
     first_words = followers.where(F.col("word") == int(_START)).first()

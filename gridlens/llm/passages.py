@@ -1,8 +1,9 @@
 """Passages that documents repeat from one another, exactly or with small changes.
 
-Short runs of words serve as seeds. Of neighbouring seeds the one with the smallest key is kept, so
-documents that share a longer run keep the same seed in it, also between many changes.
-Each seed points to the first document that holds it. The matches
+Runs of words serve as seeds, in several lengths. Of neighbouring seeds of one length the one with
+the smallest key is kept, so documents that share a longer run keep the same seed in it. Short seeds
+find passages with many changes. Long ones find a passage whose parts also stand in other documents.
+Each seed points to the first document that holds it and to the last one before its own. The matches
 of a document with a source are chained in the order that both have in common, a Fenwick tree giving
 each match its best predecessor under gap costs, and the chains are aligned word by word.
 """
@@ -21,12 +22,14 @@ from gridlens.llm.storage import stored
 from gridlens.sources.tables import read_table
 
 SEED_WORDS = 4
-#: words of a seed, and of how many neighbouring ones one is kept
-SEEDS = [(SEED_WORDS, 4)]
+#: words of a seed, and of how many neighbouring ones one is kept; 50 equal words hold a seed of each length
+SEEDS = [(SEED_WORDS, 4), (16, 12), (46, 5)]
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 MAX_GAP = 64
 GAP_COST = 0.05
+#: enough to reach from one end of a long seed to the other
+MATCH_GAIN = 8.0
 #: matches of a pair that lie closer together are a common phrase
 MIN_SPREAD = 16
 #: words skipped at once where a passage goes on behind a change without a seed
@@ -58,16 +61,22 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
 
 
 def _links(pieces: pa.Table) -> pa.Table:
-    """Matches of one range's seeds with the first document that holds them."""
-    seed, doc, at = (pieces[c].combine_chunks().flatten().to_numpy() for c in ("seeds", "docs", "at"))
+    """Matches of one range's seeds with the first document that holds them and the last one before."""
+    seed, doc, at, words = (pieces[c].combine_chunks().flatten().to_numpy() for c in ("seeds", "docs", "at", "words"))
     order = np.lexsort((at, doc, seed))
-    seed, doc, at = seed[order], doc[order], at[order]
+    seed, doc, at, words = seed[order], doc[order], at[order], words[order]
     new_seed = np.append(True, seed[1:] != seed[:-1])
+    new_doc = new_seed | np.append(True, doc[1:] != doc[:-1])
     first = np.flatnonzero(new_seed)[np.cumsum(new_seed) - 1]
-    i = np.flatnonzero(doc != doc[first])
-    j = first[i]
-    return pa.table({"doc_id": doc[i], "source_id": doc[j], "at": at[i],
-                     "source_at": at[j]})
+    before = np.flatnonzero(new_doc)[np.maximum(np.cumsum(new_doc) - 2, 0)]
+    later = np.flatnonzero(doc != doc[first])
+    again = later[doc[before[later]] != doc[first[later]]]
+    i, j = np.append(later, again), np.append(first[later], before[again])
+    # A long seed is a match at both of its ends.
+    long = words[i] > SEED_WORDS
+    i, j, shift = np.append(i, i[long]), np.append(j, j[long]), np.append(np.zeros(len(i), np.int32), words[i[long]] - SEED_WORDS)
+    return pa.table({"doc_id": doc[i], "source_id": doc[j], "at": (at[i] + shift).astype(np.int32),
+                     "source_at": (at[j] + shift).astype(np.int32)})
 
 
 def _matches(docs: DataFrame) -> DataFrame:
@@ -96,18 +105,19 @@ def _matches(docs: DataFrame) -> DataFrame:
                 part = part[order]
                 begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
                 offsets = np.append(begins, len(part))
+                # Half a key is enough within a range: matches are compared word by word later.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[begins]), *[_lists(offsets, c[order]) for c in (key.view(np.int64), doc, at, length)]],
+                    [pa.array(part[begins]), *[_lists(offsets, c[order]) for c in (key.astype(np.uint32).view(np.int32), doc, at, length)]],
                     ["part", "seeds", "docs", "at", "words"])
 
-    return (docs.mapInArrow(seeds, "part bigint, seeds array<bigint>, docs array<bigint>, at array<int>, words array<int>")
+    return (docs.mapInArrow(seeds, "part bigint, seeds array<int>, docs array<bigint>, at array<int>, words array<int>")
             .groupBy("part").applyInArrow(_links, "doc_id bigint, source_id bigint, at int, source_at int"))
 
 
 def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Cut (document, source) word positions into chains that rise in both, best ones first.
 
-    A match gains ``SEED_WORDS`` and pays ``GAP_COST`` per word skipped on either side. That cost is a
+    A match gains ``MATCH_GAIN`` and pays ``GAP_COST`` per word skipped on either side. That cost is a
     difference of position sums, so the best predecessor is a prefix maximum over source positions.
     """
     matches = sorted(set(matches))
@@ -128,7 +138,7 @@ def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
             best, k = max(best, tree[k]), k - (k & -k)
         gain = best[0] - GAP_COST * (d + s)
         near = best[1] >= 0 and gain > 0 and max(d - matches[best[1]][0], s - matches[best[1]][1]) <= MAX_GAP + MIN_WORDS
-        score.append(SEED_WORDS + gain if near else float(SEED_WORDS))
+        score.append(MATCH_GAIN + gain if near else MATCH_GAIN)
         before.append(best[1] if near else -1)
         pending.append(i)
     used, chains = set(), []
@@ -197,11 +207,13 @@ def align(doc: np.ndarray, source: np.ndarray, matches: list[tuple[int, int]]) -
     runs: list[tuple[int, int, int, int]] = []
     for d, s in matches:
         end_d, end_s = runs[-1][1::2] if runs else (0, 0)
-        if runs and (d < end_d or s < end_s):
+        if d < end_d or s < end_s or d >= len(doc) or s >= len(source) or doc[d] != source[s]:
             continue
         back = _same(doc[end_d:d][::-1], source[end_s:s][::-1])
         ahead = _same(doc[d:], source[s:])
         runs.append((d - back, d + ahead, s - back, s + ahead))
+    if not runs:
+        return
     d, s = runs[0][0], runs[0][2]
     left = [(d - b, d - a, s - y, s - x) for a, b, x, y in _beyond(doc[:d][::-1], source[:s][::-1])]
     d, s = runs[-1][1], runs[-1][3]
@@ -239,6 +251,22 @@ def _thinned(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return kept
 
 
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs with two matches at about the same offset that are more than a common phrase; only their texts are read."""
+    def aligned(found: list[dict]) -> bool:
+        last, least, most = None, 0, 0
+        for offset, at in sorted((m["at"] - m["source_at"], m["at"]) for m in found):
+            near = last is not None and offset - last <= MAX_GAP
+            least, most = (min(least, at), max(most, at)) if near else (at, at)
+            if most - least >= MIN_SPREAD:
+                return True
+            last = offset
+        return False
+
+    for batch in batches:
+        yield batch.filter(pa.array([aligned(found) for found in batch.column(2).to_pylist()], pa.bool_()))
+
+
 def _keys(texts: pa.Array) -> Iterator[np.ndarray]:
     for block in W.blocks(texts):
         words = W.words_of(block)
@@ -273,7 +301,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     pairs = stored(_matches(docs).groupBy("doc_id", "source_id").agg(
         F.collect_set(F.struct("at", "source_at")).alias("matches"), (F.max("at") - F.min("at")).alias("spread"))
-        .where(F.col("spread") >= MIN_SPREAD).drop("spread"), "passage-pairs")
+        .where(F.col("spread") >= MIN_SPREAD).drop("spread")
+        .mapInArrow(_promising, "doc_id bigint, source_id bigint, matches array<struct<at:int,source_at:int>>"),
+        "passage-pairs", free_shuffles=True)
     texts = docs.dropDuplicates(["doc_id"])
     found = (pairs.join(texts, "doc_id")
              .join(texts.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text")), "source_id")

@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame
 
 from gridlens.session import scratch_path
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+
+def stored(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it from there.
 
     Lost executors do not lose it. Loops use it instead of ``checkpoint()``, which carries the
     constraints of all earlier rounds along until planning takes longer than the work.
+    With ``free_shuffles``, Spark drops the shuffle files of this write as soon as it is done.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, "false")
+    conf.set(_FREE_SHUFFLES, str(free_shuffles or before == "true").lower())
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
     return df.sparkSession.read.parquet(path)

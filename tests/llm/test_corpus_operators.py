@@ -183,6 +183,15 @@ def test_passages_with_spread_out_changes(spark, size, edits):
     assert found <= {(i + 1, i) for i in range(0, 200, 2)} and len(found) >= 98
 
 
+def test_passages_whose_parts_stand_in_earlier_documents(spark):
+    passage = [f"p{i}" for i in range(60)]
+    texts = [" ".join([f"a{k}-{i}" for i in range(40)] + passage[k: k + 20] + [f"b{k}-{i}" for i in range(40)]) for k in range(0, 41, 5)]
+    n = len(texts)
+    texts += [" ".join([f"c{k}-{i}" for i in range(40)] + passage) for k in range(2)]
+    found = passages.repeated_passages(docs_of(spark, texts)).collect()
+    assert [(r.doc_id, r.source_id, r.first_word, r.end_word) for r in found] == [(n + 1, n, 40, 100)]
+
+
 def test_personal_data_and_its_repeats():
     # Made-up numbers and addresses.
     text = "Call +1 (555) 123-4567. Later (555) 123-4567, or a.b@mail.example.com from 10.0.0.255, version 2.0"
