@@ -1,4 +1,4 @@
-"""Helpers comparing a Spark result with reference SQL run by DuckDB."""
+"""The test-data folders, and helpers comparing a Spark result with reference SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ TABLES = ["device_events", "ping_log", "bids", "bids_holdout", "cluster_specs",
           "svm_lines", "topic_records", "outbox", "text_lines", "pipe_lines"]
 
 
+def data_dir(name: str) -> str:
+    """A folder of test tables, such as ``sf0.01``, below the one that TEST_DATA_DIR names."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

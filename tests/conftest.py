@@ -1,4 +1,4 @@
-"""Shared fixtures: one local session per test run and the test-data folders."""
+"""Shared fixtures: one local session per test run and scratch folders."""
 
 from __future__ import annotations
 
@@ -10,14 +10,6 @@ import pytest
 from gridlens.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="gridlens-tests-")

@@ -5,8 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from compare import duck, rows_of_duck, rows_of_spark
-from conftest import data_dir
+from compare import data_dir, duck, rows_of_duck, rows_of_spark
 from gridlens.operators import clustering as K
 from gridlens.plans import bid_reports as B
 from gridlens.plans import cluster_jobs as CJ

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import data_dir
+from compare import data_dir
 from gridlens.operators import lines as L
 from gridlens.operators import messages as MS
 from gridlens.plans import model_jobs as MJ

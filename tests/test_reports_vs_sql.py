@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from conftest import data_dir
+from compare import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 from gridlens.plans import device_health as H
 from gridlens.plans import outage_reports as R
 from gridlens.plans import ping_reports as PR

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from gridlens.operators import messages as MS
 from gridlens.plans import outage_reports as R
 from gridlens.sources.tables import PING_LOG_SCHEMA
