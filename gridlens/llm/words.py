@@ -23,7 +23,7 @@ _ODD_INVERSE = _U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _CODES = np.arange(256, dtype=np.uint8)
 IS_SPACE = (_CODES == 0x20) | ((_CODES >= 0x09) & (_CODES <= 0x0D))
 IS_FIRST = (_CODES & 0xC0) != 0x80  # the first byte of a code point
-_LOWER = np.where((_CODES >= 0x41) & (_CODES <= 0x5A), _CODES + 32, _CODES).astype(np.uint8)
+LOWER = np.where((_CODES >= 0x41) & (_CODES <= 0x5A), _CODES + 32, _CODES).astype(np.uint8)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -38,7 +38,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUE = mix(_CODES.astype(np.uint64) + _U(1))
-_BYTE_VALUE_LOWER = _BYTE_VALUE[_LOWER]
+_BYTE_VALUE_LOWER = _BYTE_VALUE[LOWER]
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
