@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gridlens.llm import words as W
 from gridlens.sources.tables import read_table
 
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS = 4000
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 EPOCHS = 5
@@ -40,6 +40,10 @@ class LanguageModel:
     temperature: float = 1.0
     least: float = 0.0
 
+    def average(self, bucket: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """The average embedding of a text that has each bucket so often."""
+        return count.astype(np.float32) @ self.embeddings[bucket] / max(count.sum(), 1)
+
     def probabilities(self, hidden: np.ndarray) -> np.ndarray:
         return _softmax(hidden @ self.weights / self.temperature)
 
@@ -81,20 +85,20 @@ def _averages(block: W.Block, embeddings: np.ndarray) -> np.ndarray:
 
 
 def labelled_features(docs: DataFrame, label: str) -> DataFrame:
-    """The label, buckets and their shares of each text; a text's features are counted once each."""
+    """The label of each text, its buckets and how often it has each, both as the bytes of 32-bit numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in W.blocks(batch.column(1)):
-                found = [np.concatenate(x) for x in zip(*_features(block))]
-                key, count = np.unique(found[0] * np.int64(BUCKETS) + found[1], return_counts=True)
-                cut = np.searchsorted(key, np.arange(block.rows + 1, dtype=np.int64) * BUCKETS).astype(np.int32)
-                share = count / np.maximum(np.add.reduceat(np.append(count, 0), cut[:-1]), 1).repeat(np.diff(cut))
+                row, bucket = (np.concatenate(x) for x in zip(*_features(block)))
+                key, count = np.unique(row * np.int64(BUCKETS) + bucket, return_counts=True)
+                cut = np.searchsorted(key, np.arange(block.rows + 1, dtype=np.int64) * BUCKETS)
+                ends = pa.py_buffer((cut * 4).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(block.first, block.rows),
-                    pa.ListArray.from_arrays(cut, pa.array((key % BUCKETS).astype(np.int32))),
-                    pa.ListArray.from_arrays(cut, pa.array(share.astype(np.float32)))], ["label", "buckets", "shares"])
+                    *(pa.BinaryArray.from_buffers(pa.binary(), block.rows, [None, ends, pa.py_buffer(x.astype(np.int32))])
+                      for x in (key % BUCKETS, count))], ["label", "buckets", "counts"])
 
-    return docs.select(label, "text").mapInArrow(run, "label string, buckets array<int>, shares array<float>")
+    return docs.select(label, "text").mapInArrow(run, "label string, buckets binary, counts binary")
 
 
 def train(docs: DataFrame, label: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
@@ -106,13 +110,12 @@ def train(docs: DataFrame, label: str = "lang", sample_rows: int = SAMPLE_ROWS)
     known = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
     share = sample_rows / max(known.count(), 1)
     chosen = known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
-    return fit(sorted(((r.label, np.array(r.buckets, dtype=np.int64), np.array(r.shares, dtype=np.float32))
-                       for r in labelled_features(chosen, label).limit(2 * sample_rows).collect()),
-                      key=lambda x: (x[0], len(x[1]), x[1].tobytes())))
+    sample = sorted(map(tuple, labelled_features(chosen, label).limit(2 * sample_rows).collect()))
+    return fit([(name, *(np.frombuffer(x, np.int32) for x in found)) for name, *found in sample])
 
 
 def fit(sample: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 1) -> LanguageModel:
-    """Fit a model to (label, buckets, shares) of texts, and calibrate it on a fifth of them."""
+    """Fit a model to (label, buckets, counts) of texts, and calibrate it on a fifth of them."""
     languages = sorted({x[0] for x in sample})
     rng = np.random.default_rng(seed)
     model = LanguageModel(
@@ -123,14 +126,14 @@ def fit(sample: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 1) -> Lang
     steps, step = EPOCHS * len(used), 0
     for _ in range(EPOCHS):
         for i in rng.permutation(used):
-            name, bucket, share = sample[i]
+            name, bucket, count = sample[i]
             rate = LEARNING_RATE * (1 - step / steps)
-            hidden = share @ model.embeddings[bucket]
+            hidden = model.average(bucket, count)
             error = _softmax(hidden @ model.weights)
             error[languages.index(name)] -= 1
             back = model.weights @ error
             model.weights -= rate * np.outer(hidden, error)
-            # Each embedding takes the whole step: scaled by its small share, rare ones would never move.
+            # Each embedding takes the whole step: scaled by its small count, rare ones would never move.
             model.embeddings[bucket] -= rate * back
             step += 1
     return _calibrate(model, [sample[i] for i in held])
@@ -140,7 +143,7 @@ def _calibrate(model: LanguageModel, held: list[tuple[str, np.ndarray, np.ndarra
     """Set temperature and rejection threshold by texts that the model has not learned from."""
     if not held:
         return model
-    hidden = np.array([share @ model.embeddings[bucket] for _, bucket, share in held])
+    hidden = np.array([model.average(bucket, count) for _, bucket, count in held])
     truth = np.array([model.languages.index(name) for name, _, _ in held])
 
     def loss(temperature: float) -> float:
