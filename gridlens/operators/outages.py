@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.times import (duration, event_time_from_parts, event_time_parts,
                                       whole_seconds)
+from gridlens.operators.intervals import DAY_S, peak_per_day
 
 START_CODE = 12010
 END_CODE = 12012
@@ -44,12 +45,12 @@ def normalize_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``event_id`` (trimmed) must be all ASCII digits and fit an int, and
     ``event_time`` must parse with :func:`event_time`. Text columns are kept as
-    given. Each failing row goes to the quarantine once, with its raw values and
+    given. Each failing row goes to the quarantine once, with all its raw columns and
     ``failed_field`` naming the field(s) that did not parse.
     """
     code_text = F.trim(F.col("event_id"))
     code = F.when(code_text.rlike(r"^[0-9]+$"), code_text.try_cast("int"))
-    raw_cols = ["src_name", "event_id", "event_time", "src_util_id", "utilpremiseid", "region_code"]
+    raw_cols = raw.columns
     ok, parts = event_time_parts(F.col("event_time"))
     # The text is split once below the generator; the parsed fields come out of
     # the generator, so the filters below are not pushed beneath it and the
@@ -178,6 +179,27 @@ def downtime_by_region(pairs: DataFrame) -> DataFrame:
             .orderBy(F.col("avg_duration_s").desc(), F.col("region").asc_nulls_first()))
 
 
+def peak_devices(pairs: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Per region and day: devices out at any time, and the most of them in the same second, with the first such second.
+
+    Outages of one device that overlap share their end, since each start takes the earliest end after it. So the
+    earliest start for each end gives a device's outages without overlaps.
+    """
+    first, last = ((d - dt.date(1970, 1, 1)).days for d in (first_day, last_day))
+    out = pairs.groupBy("region", "device", whole_seconds(F.col("end_ts")).alias("end_s")).agg(
+        F.min(whole_seconds(F.col("start_ts"))).alias("start_s"))
+    day = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    touched = (F.col("start_s") < F.col("end_s")) & (F.col("start_s") < (F.col("day_no") + 1) * DAY_S) \
+        & (F.col("end_s") > F.col("day_no") * DAY_S)
+    devices = (out.withColumn("day_no", day).where(touched).groupBy(F.col("region").alias("of_region"), "day_no")
+               .agg(F.count_distinct("device").alias("devices_out")))
+    peaks = peak_per_day(out, "region", (first, last))
+    return peaks.join(devices, F.col("region").eqNullSafe(F.col("of_region")) & (peaks.day_no == devices.day_no)).select(
+        "region", F.date_from_unix_date(peaks.day_no.cast("int")).alias("day"), "devices_out",
+        F.col("peak").alias("peak_devices"),
+        F.timestamp_seconds("peak_s").cast("timestamp_ntz").alias("peak_ts"))
+
+
 def outage_extent(pairs: DataFrame) -> DataFrame:
     """Earliest start and latest end over all pairs, as times."""
     return pairs.agg(F.min("start_ts").alias("earliest_start"), F.max("end_ts").alias("latest_end"))

@@ -7,12 +7,22 @@ quarantine of unreadable rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlens.operators import outages as O
-from gridlens.sources.sinks import write_quarantine, write_report
-from gridlens.sources.tables import read_table
+from gridlens.session import scratch_path
+from gridlens.sources.delimited import read_csv
+from gridlens.sources.sinks import write_report
+from gridlens.sources.tables import DEVICE_EVENTS_SCHEMA, read_table
+
+REPORT_SCHEMA = T.StructType([
+    T.StructField("device", T.StringType()), T.StructField("region", T.StringType()),
+    T.StructField("start_ts", T.TimestampNTZType()), T.StructField("end_ts", T.TimestampNTZType()),
+    T.StructField("duration_s", T.LongType())])
 
 
 def typed_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -66,11 +76,31 @@ def outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_outage_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the ordered report (headerless CSV) and the quarantine, replacing both."""
+    """Write the report by device, start and region, and the raw rows that did not parse.
+
+    Both are headerless CSV and replace what the previous run wrote.
+    """
     events, quarantine = typed_events(spark, data_dir)
-    report = _report(O.distinct_events(events)).orderBy("device", "start_ts")
+    report = _report(O.distinct_events(events)).orderBy("device", "start_ts", F.col("region").asc_nulls_first())
     write_report(report, f"{out_dir}/outage_report")
-    write_quarantine(quarantine, f"{out_dir}/quarantine")
+    write_report(quarantine.select(*DEVICE_EVENTS_SCHEMA.names), f"{out_dir}/quarantine")
+
+
+def read_written_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows that :func:`run_outage_report` wrote, of kind 'report' with their place, or 'quarantine'."""
+    report = read_csv(spark, f"{out_dir}/outage_report", REPORT_SCHEMA, record_no="record_no")
+    quarantine = read_csv(spark, f"{out_dir}/quarantine", DEVICE_EVENTS_SCHEMA)
+    return report.selectExpr("'report' AS kind", "record_no", *REPORT_SCHEMA.names,
+                             "CAST(NULL AS STRING) AS event_id", "CAST(NULL AS STRING) AS event_time").unionByName(
+        quarantine.selectExpr("'quarantine' AS kind", "src_name AS device", "region_code AS region", "event_id",
+                              "event_time"), allowMissingColumns=True)
+
+
+def outage_report_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report and its quarantine to a folder of this run, and return both as read back."""
+    out_dir = scratch_path(spark, "outage-report")
+    run_outage_report(spark, data_dir, out_dir)
+    return read_written_report(spark, out_dir)
 
 
 def downtime_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +134,12 @@ def outage_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.ordered_preview(outage_report_rows(spark, data_dir), 20)
 
 
+def peak_devices_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most devices out at once for each region and day of the report period."""
+    lo, hi = O.REPORT_PERIOD
+    return O.peak_devices(pair_events(spark, data_dir), lo.date(), hi.date() - dt.timedelta(days=1))
+
+
 def debounce_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events less than an hour after their predecessor removed."""
     return O.debounce(distinct_events(spark, data_dir))
@@ -126,7 +162,7 @@ def device_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) stating what the reports return, over a view per raw table.
 TYPED_EVENTS_SQL = r"""
 WITH raw AS (
-  SELECT src_name, src_util_id, utilpremiseid, region_code,
+  SELECT src_name, src_util_id, utilpremiseid, region_code, event_id, event_time,
          trim(event_id) AS code_t, trim(event_time) AS time_t,
          regexp_extract(trim(event_time),
            '^([0-9]{2})-([A-Za-z]{3})-([0-9]{4}|[0-9]{2}) ([0-9]{2})\.([0-9]{2})\.([0-9]{2})\.([0-9]{1,9}) ([AaPp][Mm])$',
@@ -209,6 +245,14 @@ WHERE date_trunc('second', start_ts) BETWEEN TIMESTAMP '2016-10-06 00:00:00'
 GROUP BY region ORDER BY avg_duration_s DESC"""
 OUTAGE_EXTENT_SQL = TYPED_EVENTS_SQL + _pairs() + """
 SELECT min(start_ts) AS earliest_start, max(end_ts) AS latest_end FROM pairs"""
+OUTAGE_REPORT_WRITTEN_SQL = TYPED_EVENTS_SQL + _pairs() + f"""
+SELECT 'report' AS kind, row_number() OVER (ORDER BY device, start_ts, region NULLS FIRST, end_ts) AS record_no,
+       device, region, start_ts, end_ts, duration_s, NULL AS event_id, NULL AS event_time
+FROM pairs WHERE {REPORT_WINDOW}
+UNION ALL
+SELECT 'quarantine', NULL, device, region, NULL, NULL, NULL, event_id, event_time FROM (
+  SELECT src_name AS device, region_code AS region, event_id, event_time FROM fields
+  WHERE code IS NULL OR ts IS NULL)"""
 DAILY_REGION_DOWNTIME_SQL = TYPED_EVENTS_SQL + _pairs() + f"""
 SELECT region, CAST(start_ts AS DATE) AS start_day, count(*) AS outages,
        CAST(sum(duration_s) AS BIGINT) AS total_s
@@ -216,6 +260,21 @@ FROM pairs WHERE {REPORT_WINDOW} GROUP BY ALL"""
 OUTAGE_PREVIEW_SQL = TYPED_EVENTS_SQL + _pairs() + f"""
 SELECT device, region, start_ts, end_ts, duration_s FROM pairs WHERE {REPORT_WINDOW}
 ORDER BY device, start_ts, end_ts, region NULLS FIRST, duration_s LIMIT 20"""
+PEAK_DEVICES_OUT_SQL = TYPED_EVENTS_SQL + _pairs() + """,
+outs AS (SELECT region, device, date_trunc('second', start_ts) AS s, date_trunc('second', end_ts) AS e
+         FROM pairs WHERE duration_s > 0),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2016-10-06', DATE '2016-10-14', INTERVAL 1 DAY) t(d)),
+daily AS (SELECT DISTINCT region, day, device, greatest(s, day) AS s, least(e, day + INTERVAL 1 DAY) AS e
+          FROM outs, days WHERE s < day + INTERVAL 1 DAY AND e > day),
+counted AS (SELECT t.region, t.day, t.s AS moment, count(DISTINCT d.device) AS n
+            FROM (SELECT DISTINCT region, day, s FROM daily) t
+            JOIN daily d ON d.region IS NOT DISTINCT FROM t.region AND d.day = t.day AND d.s <= t.s AND d.e > t.s
+            GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY region, day ORDER BY n DESC, moment) AS place FROM counted)
+SELECT r.region, r.day, (SELECT count(DISTINCT device) FROM daily d
+                         WHERE d.day = r.day AND d.region IS NOT DISTINCT FROM r.region) AS devices_out,
+       r.n AS peak_devices, r.moment AS peak_ts
+FROM ranked r WHERE place = 1"""
 DEBOUNCE_EVENTS_SQL = TYPED_EVENTS_SQL + DEBOUNCED_SQL.rstrip().rstrip(",") + "\nSELECT * FROM deb"
 OUTAGE_REPORT_DEBOUNCED_SQL = TYPED_EVENTS_SQL + DEBOUNCED_SQL + _pairs("deb") + f"""
 SELECT device, region, start_ts, end_ts, duration_s FROM pairs WHERE {REPORT_WINDOW}

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gridlens.sources.delimited import read_headed_csv
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -26,6 +28,12 @@ DEVICE_EVENTS_SCHEMA = T.StructType([
     T.StructField("event_desc", T.StringType()),
 ])
 
+
+def read_event_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Raw device events from the CSV files of an export, all as text, in the shape of the table."""
+    return read_headed_csv(spark, path, DEVICE_EVENTS_SCHEMA.names)
+
+
 PING_LOG_SCHEMA = T.StructType([
     T.StructField("ami_dvc_name", T.StringType()),
     T.StructField("srcfile_btch_tmstmp", T.StringType()),

@@ -22,6 +22,7 @@ CASES = [
     (R.outage_extent, R.OUTAGE_EXTENT_SQL),
     (R.daily_region_downtime, R.DAILY_REGION_DOWNTIME_SQL),
     (R.outage_preview, R.OUTAGE_PREVIEW_SQL),
+    (R.outage_report_written, R.OUTAGE_REPORT_WRITTEN_SQL),
     (R.debounce_events, R.DEBOUNCE_EVENTS_SQL),
     (R.outage_report_debounced, R.OUTAGE_REPORT_DEBOUNCED_SQL),
     (PR.normalize_pings, PR.NORMALIZE_PINGS_SQL),
@@ -29,6 +30,8 @@ CASES = [
     (PR.ping_gap_report, PR.PING_GAP_REPORT_SQL),
     (PR.gap_hours_by_device, PR.GAP_HOURS_BY_DEVICE_SQL),
     (PR.ping_gaps_offset, PR.PING_GAPS_OFFSET_SQL),
+    (R.peak_devices_out, R.PEAK_DEVICES_OUT_SQL),
+    (H.outage_silence_check, H.OUTAGE_SILENCE_CHECK_SQL),
     (H.device_health, H.DEVICE_HEALTH_SQL),
 ]
 
