@@ -6,6 +6,9 @@ Each parser validates with regular expressions evaluated in the JVM and returns
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,19 +98,40 @@ def unicode_lines(lines: DataFrame) -> DataFrame:
                         F.octet_length("line").cast("int").alias("n_bytes"))
 
 
-def parse_delimited(lines: DataFrame, sep: str = "|") -> tuple[DataFrame, DataFrame]:
-    """Split delimited lines with a header on line 1 of each file into named text columns.
+def parse_delimited(lines: DataFrame, columns: list[str], sep: str = "|") -> tuple[DataFrame, DataFrame]:
+    """Fields of delimited files as text columns, found by the header on line 1 of each file.
 
-    The header is read from the first line of the first file; lines with too
-    few fields or blank lines go to the quarantine.
+    Returns ``file_name``, ``line_no``, ``line`` and ``columns``, and the quarantine: blank lines, lines with more or
+    fewer fields than their header, and all lines of a file without a line 1 or whose header lacks one of ``columns``.
+    Spaces, tabs and carriage returns around fields are dropped. ``reason`` says what is wrong with a line.
     """
-    header_row = lines.where(F.col("line_no") == 1).orderBy("file_name").select("line").first()
-    names = header_row["line"].split(sep) if header_row else []
-    pattern = "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep
-    parts = F.split(F.col("line"), pattern, -1)
-    body = lines.where(F.col("line_no") > 1).withColumn("_p", parts)
-    ok = (F.trim(F.col("line")) != "") & (F.size("_p") >= len(names))
-    rows = body.where(ok).select("file_name", "line_no",
-                                 *[F.get(F.col("_p"), i).alias(n) for i, n in enumerate(names)])
-    quarantine = body.where(~ok).select("file_name", "line_no", "line")
-    return rows, quarantine
+    fields = F.transform(F.split("line", re.escape(sep), -1), lambda x: F.btrim(x, F.lit(" \t\r")))
+    split = lines.select("file_name", "line_no", "line", fields.alias("_fields"))
+    headers = split.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min("_fields").alias("_header"))
+    # One header row per file, so a large file adds no rows to that side.
+    known = split.join(headers, "file_name", "left")
+    whole = F.forall(F.array(*map(F.lit, columns)), lambda c: F.array_contains("_header", c))
+    checked = known.withColumn("reason", F.when(~F.coalesce(whole, F.lit(False)), "no usable header")
+                               .when(F.btrim("line", F.lit(" \t\r")) == "", "blank line")
+                               .when(F.size("_fields") != F.size("_header"), "wrong number of fields"))
+    field = lambda c: F.get("_fields", F.array_position("_header", F.lit(c)).cast("int") - 1).alias(c)
+    rows = checked.where("reason IS NULL AND line_no != 1").select("file_name", "line_no", "line", *map(field, columns))
+    return rows, checked.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason")
+
+
+def type_bids(rows: DataFrame, numbers: list[str], label: str = "result") -> tuple[DataFrame, DataFrame]:
+    """Rows of :func:`parse_delimited` with ``numbers`` as doubles and ``label`` as 'Win' or 'Loss'.
+
+    Empty fields are null, but for the label. Lines with another label or a number that is no finite decimal number go
+    to the quarantine.
+    """
+    label_ = F.initcap(label)
+    value = lambda c: F.when(F.col(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), F.col(c).try_cast("double"))
+    bad = reduce(lambda x, c: x | ((F.col(c) != "") & ~F.coalesce(F.abs(value(c)) < float("inf"), F.lit(False))),
+                 numbers, F.lit(False))
+    checked = rows.withColumn("reason", F.when(~label_.isin("Win", "Loss"), f"unknown {label}")
+                              .when(bad, "unreadable number"))
+    typed = {c: value(c) for c in numbers} | {label: label_}
+    text = lambda c: typed.get(c, F.when(F.col(c) != "", F.col(c)) if c not in ("file_name", "line_no") else F.col(c))
+    return (checked.where("reason IS NULL").select(*[text(c).alias(c) for c in rows.columns if c != "line"]),
+            checked.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason"))

@@ -24,11 +24,11 @@ from gridlens.operators import pings as P
 from gridlens.session import is_folder, scratch_path
 from gridlens.sources.tables import DEVICE_EVENTS_SCHEMA, PING_LOG_SCHEMA
 from gridlens.streaming.runner import (device_bucket, file_stream, log_batch, read_batches,
-                                       replace_partitions, run_available, table_source, write_batch)
+                                       replace_partitions, run_stream, table_source, write_batch)
 
 
 def _maintain(spark: SparkSession, stream: DataFrame, out_dir: str, name: str,
-              typed_of, report_of) -> None:
+              typed_of, report_of, every: str | None = None) -> None:
     landed, quarantine, report = f"{out_dir}/landed", f"{out_dir}/quarantine", f"{out_dir}/report"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -49,7 +49,7 @@ def _maintain(spark: SparkSession, stream: DataFrame, out_dir: str, name: str,
         fresh = fresh.unionByName(blank, allowMissingColumns=True)
         replace_partitions(fresh, report, "dev_bucket")
 
-    run_available(stream.writeStream, f"{out_dir}/_checkpoint", on_batch)
+    run_stream(spark, stream.writeStream, f"{out_dir}/_checkpoint", name, on_batch, every)
 
 
 def _read_report(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
@@ -68,12 +68,13 @@ def _outage_report_of(events: DataFrame) -> DataFrame:
     return O.report_rows(pairs)
 
 
-def run_outage_report_stream(spark: SparkSession, source: str, out_dir: str,
+def run_outage_report_stream(spark: SparkSession, source: str | DataFrame, out_dir: str,
                              max_files_per_trigger: int | None = None,
-                             glob: str | None = None) -> DataFrame:
+                             glob: str | None = None,
+                             every: str | None = None) -> DataFrame:
     """Run (or resume) the streamed outage report over Parquet files in ``source``."""
     stream = file_stream(spark, source, DEVICE_EVENTS_SCHEMA, max_files_per_trigger, glob)
-    _maintain(spark, stream, out_dir, "outage_report_stream", O.normalize_events, _outage_report_of)
+    _maintain(spark, stream, out_dir, "outage_report_stream", O.normalize_events, _outage_report_of, every)
     return _read_report(spark, out_dir, REPORT_SCHEMA).select(
         "device", "region", "start_ts", "end_ts", "duration_s")
 
@@ -89,12 +90,13 @@ def _flagged(batch: DataFrame):
     return P.flagged_pings(pings), bad
 
 
-def run_ping_gap_stream(spark: SparkSession, source: str, out_dir: str,
+def run_ping_gap_stream(spark: SparkSession, source: str | DataFrame, out_dir: str,
                         max_files_per_trigger: int | None = None,
-                        glob: str | None = None) -> DataFrame:
+                        glob: str | None = None,
+                        every: str | None = None) -> DataFrame:
     """Run (or resume) the streamed ping gap report over Parquet files in ``source``."""
     stream = file_stream(spark, source, PING_LOG_SCHEMA, max_files_per_trigger, glob)
-    _maintain(spark, stream, out_dir, "ping_gap_stream", _flagged, P.ping_gaps)
+    _maintain(spark, stream, out_dir, "ping_gap_stream", _flagged, P.ping_gaps, every)
     return _read_report(spark, out_dir, GAP_SCHEMA).select("device", "start_ts", "end_ts")
 
 

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQueryListener
 
 from gridlens.session import is_folder
 from gridlens.sources.tables import table_path
@@ -23,9 +24,14 @@ log = logging.getLogger(__name__)
 DEVICE_BUCKETS = 64
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
+def file_stream(spark: SparkSession, folder: str | DataFrame, schema: T.StructType,
                 max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
-    """Parquet files in ``folder`` (optionally only names matching ``glob``) as a stream."""
+    """Parquet files in ``folder`` (optionally only names matching ``glob``) as a stream.
+
+    Any stream with the columns of ``schema`` can be given instead, such as a topic subscription.
+    """
+    if isinstance(folder, DataFrame):
+        return folder.select(*schema.names)
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -71,16 +77,54 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
-def run_available(stream_writer, checkpoint: str,
-                  on_batch: Callable[[DataFrame, int], None] | None = None):
-    """Start a query that processes everything available, wait for it and return it."""
-    writer = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if on_batch is not None:
-        writer = writer.foreachBatch(on_batch)
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+class IdleNotice(StreamingQueryListener):
+    """Reports when a running stream has had no new input at one of its intervals."""
+
+    def __init__(self, name: str, report: Callable[[str, str], None] | None = None) -> None:
+        self.name = name
+        self.query_id = None
+        self.report = report or (lambda name, at: log.warning("%s: no new input at %s", name, at))
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        if str(event.progress.id) == self.query_id and event.progress.numInputRows == 0:
+            self.report(self.name, event.progress.timestamp)
+
+    def onQueryIdle(self, event) -> None:
+        if str(event.id) == self.query_id:
+            self.report(self.name, event.timestamp)
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+def start_stream(stream_writer, checkpoint: str, on_batch: Callable[[DataFrame, int], None] | None = None,
+                 every: str | None = None):
+    """Start a query over what is available now or, with ``every`` such as "15 seconds", at that interval for good."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream_writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+    return (writer.foreachBatch(on_batch) if on_batch is not None else writer).start()
+
+
+def run_stream(spark: SparkSession, stream_writer, checkpoint: str, name: str,
+               on_batch: Callable[[DataFrame, int], None] | None = None, every: str | None = None,
+               on_idle: Callable[[str, str], None] | None = None):
+    """Run a query until its input is used up or, with ``every``, until it is stopped; then return it.
+
+    Intervals without new input are reported to ``on_idle`` with the name and the time, or else logged.
+    """
+    notice = IdleNotice(name, on_idle)
+    if every:
+        spark.streams.addListener(notice)
+    try:
+        query = start_stream(stream_writer, checkpoint, on_batch, every)
+        notice.query_id = query.id
+        query.awaitTermination()
+    finally:
+        if every:
+            spark.streams.removeListener(notice)
     return query
 
 

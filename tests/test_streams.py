@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import threading
+import time
 
 from pyspark.sql import functions as F
 
 from compare import data_dir
 from gridlens.operators import messages as MS
 from gridlens.plans import outage_reports as R
-from gridlens.sources.tables import PING_LOG_SCHEMA
+from gridlens.sources.tables import PING_LOG_SCHEMA, TOPIC_RECORD_SCHEMA
 from gridlens.streaming import messages as SM
 from gridlens.streaming import reports as SR
 
@@ -85,3 +87,42 @@ def test_late_ping_cancels_a_gap(spark, scratch_dir):
 
     assert arrive("10:00", "11:10").count() == 1
     assert arrive("10:30").count() == 0
+
+
+def test_interval_counts_survive_restarts_and_late_records(spark, scratch_dir):
+    _split_into_files(spark, "topic_records", os.path.join(scratch_dir, "staging"), 3)
+    src, out = os.path.join(scratch_dir, "records"), os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    for p in range(3):  # each part brings records of all intervals
+        os.rename(os.path.join(scratch_dir, "staging", f"part{p}"), os.path.join(src, f"part{p}"))
+        counts = SM.run_interval_counts(spark, src + "/*", out).collect()
+    records = spark.read.parquet(src + "/*")
+    seconds = sorted(r[0] // 15 for r in records.select(F.unix_seconds("timestamp")).collect())
+    want = {}
+    for s in seconds:
+        want[s] = want.get(s, 0) + 1
+    before = dict(zip(sorted(want)[1:], sorted(want)))
+    assert sorted((r.interval_start.timestamp() // 15, r.n_records, r.idle_before) for r in counts) == [
+        (s, n, s - before.get(s, s - 1) - 1) for s, n in sorted(want.items())]
+
+
+def test_stream_runs_at_an_interval_and_reports_idle_ones(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "records"), os.path.join(scratch_dir, "out")
+    records = spark.read.parquet(os.path.join(data_dir("odd"), "topic_records.parquet")).limit(50).coalesce(1)
+    records.write.parquet(src)
+    stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(src)
+    idle = []
+    job = threading.Thread(target=SM.run_interval_counts, args=(spark, stream, out), kwargs={
+        "every": "1 second", "on_idle": lambda name, at: idle.append(name)})
+    job.start()
+    deadline = time.time() + 60
+    while not idle and time.time() < deadline:
+        time.sleep(0.5)
+    records.write.mode("append").parquet(src)
+    while SM.read_interval_counts(spark, out).agg(F.sum("n_records")).first()[0] != 100 and time.time() < deadline:
+        time.sleep(0.5)
+    for query in spark.streams.active:
+        query.stop()
+    job.join(30)
+    assert not job.is_alive() and set(idle) == {"message_interval_counts"}
+    assert SM.read_interval_counts(spark, out).agg(F.sum("n_records")).first()[0] == 100
