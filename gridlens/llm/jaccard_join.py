@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import words as W
-from gridlens.llm.storage import stored
+from gridlens.llm.storage import freed_shuffles, stored
 from gridlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -256,8 +256,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     with fewer words than a shingle are one shingle; null texts and texts without words have none and
     link with nothing; repeated rows are equal sets. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    with freed_shuffles(docs.sparkSession):
+        profiles, labels = _labelled_points(docs.select(F.col("doc_id").cast("long"), "text"), size, percent)
+    labelled = profiles.select("doc_id", "n_shingles", "point").join(
+        labels, F.col("point") == F.col("node"), "left").withColumn("label", F.coalesce("label", "point"))
+    smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n")).where("n > 1")
+    return labelled.join(smallest, "label", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("smallest", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def _labelled_points(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Set size and point of every row, and the label of each linked point."""
     profiles = stored(_profiles(docs, size), "set-profiles")
     shared = (profiles.where("shared IS NOT NULL").select(F.explode(F.arrays_zip("shared", "times")).alias("s"))
               .groupBy("s.shared").agg(F.sum("s.times").alias("times")).orderBy(F.desc("times"), "shared").limit(MAX_LAST))
@@ -279,12 +288,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     texts = stored(points.select("point", "text").dropDuplicates(["point"]), "point-texts")
     labels = _link_regions(members, texts, size, percent)
     if labels is None:
-        labels = spark.createDataFrame([], "node bigint, label bigint")
-    labelled = profiles.select("doc_id", "n_shingles", "point").join(
-        labels, F.col("point") == F.col("node"), "left").withColumn("label", F.coalesce("label", "point"))
-    smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n")).where("n > 1")
-    return labelled.join(smallest, "label", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("smallest", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        labels = docs.sparkSession.createDataFrame([], "node bigint, label bigint")
+    return profiles, labels
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
