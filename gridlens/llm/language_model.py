@@ -78,16 +78,14 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
 
 
 def _add_up(pieces: pa.Table) -> pa.Table:
-    """Corpus-wide counts of one range's pairs for every block, and how many followers each state has there."""
+    """Corpus-wide counts of one range's pairs for every block; negative in one of the blocks that hold the pair."""
     lists = pieces["pairs"].combine_chunks()
-    pairs, states, times = (pieces[c].combine_chunks().flatten().to_numpy() for c in ("pairs", "states", "times"))
+    pairs, times = (pieces[c].combine_chunks().flatten().to_numpy() for c in ("pairs", "times"))
     _, at, of = np.unique(pairs, return_index=True, return_inverse=True)
-    total = np.bincount(of, times).astype(np.int64)
-    states, followers = np.unique(states[at[total > 0]], return_counts=True)
-    in_first_row = np.append(0, np.full(len(lists), len(states)))
+    total = np.bincount(of, times).astype(np.int64)[of]
+    total[at] *= -1
     return pa.table({"block": pieces["block"], "part": pieces["part"],
-                     "times": _lists(np.append(0, np.cumsum(lists.value_lengths().to_numpy())), total[of]),
-                     "states": _lists(in_first_row, states), "followers": _lists(in_first_row, followers)})
+                     "times": _lists(np.append(0, np.cumsum(lists.value_lengths().to_numpy())), total)})
 
 
 def _pair_counts(blocks: DataFrame, n_tokens: int) -> DataFrame:
@@ -98,7 +96,7 @@ def _pair_counts(blocks: DataFrame, n_tokens: int) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 held, ends, codes, words = (batch.column(k)[i].values.to_numpy(zero_copy_only=False) for k in range(1, 5))
-                pair, state, of_token = _pairs(ends, codes, words.view(np.uint64))
+                pair, _, of_token = _pairs(ends, codes, words.view(np.uint64))
                 train = np.repeat(~held.astype(bool), np.diff(np.append(0, ends)))
                 times = np.bincount(of_token[train], minlength=len(pair))
                 part = (pair >> shift).astype(np.int64)
@@ -106,13 +104,28 @@ def _pair_counts(blocks: DataFrame, n_tokens: int) -> DataFrame:
                 offsets = np.append(begins, len(pair))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(begins), batch.column(0)[i].as_py())), pa.array(part[begins]),
-                     _lists(offsets, pair.view(np.int64)), _lists(offsets, state.view(np.int64)), _lists(offsets, times)],
-                    ["block", "part", "pairs", "states", "times"])
+                     _lists(offsets, pair.view(np.int64)), _lists(offsets, times)], ["block", "part", "pairs", "times"])
 
     return (blocks.select("block", "held_out", "ends", "codes", "words")
-            .mapInArrow(cut, "block bigint, part bigint, pairs array<bigint>, states array<bigint>, times array<bigint>")
-            .groupBy("part").applyInArrow(
-                _add_up, "block bigint, part bigint, times array<bigint>, states array<bigint>, followers array<bigint>"))
+            .mapInArrow(cut, "block bigint, part bigint, pairs array<bigint>, times array<bigint>")
+            .groupBy("part").applyInArrow(_add_up, "block bigint, part bigint, times array<bigint>"))
+
+
+def _followers(blocks: DataFrame) -> DataFrame:
+    """How many different words follow each ``word`` in the training texts.
+
+    Each pair counts in the one block where its count is negative, so states need not travel with the pairs.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                ends, codes, words, times = (batch.column(k)[i].values.to_numpy() for k in range(4))
+                _, state, _ = _pairs(ends, codes, words.view(np.uint64))
+                word, n = np.unique(state[times < 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "followers"])
+
+    return blocks.select("ends", "codes", "words", "times").mapInArrow(run, "word bigint, followers bigint").groupBy(
+        "word").agg(F.sum("followers").alias("followers"))
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -131,8 +144,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     size = blocks.agg(F.sum(F.size(F.filter("held_out", lambda held: ~held))), F.sum(F.element_at("ends", -1))).first()
     starts = int(size[0] or 0)
     pairs = stored(_pair_counts(blocks, int(size[1] or 0)), "pair-counts", free_shuffles=True)
-    followers = (pairs.select(F.explode(F.arrays_zip("states", "followers")).alias("s"))
-                 .groupBy(F.col("s.states").alias("word")).agg(F.sum("s.followers").alias("followers")))
+    own_pairs = pairs.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "times"))).alias("parts")).select(
+        "block", F.flatten("parts.times").alias("times"))
+    followers = stored(_followers(blocks.join(own_pairs, "block")), "followers", free_shuffles=True)
     first_words = followers.where(F.col("word") == int(_START)).first()
     begin = DISCOUNT * first_words["followers"] / starts if first_words else 1.0
 
@@ -152,7 +166,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 first = np.append(0, ends[:-1])
                 seen, fail = np.append(1.0, c[codes[:-1]]), np.append(1.0, left[codes[:-1]])
                 seen[first], fail[first] = starts, begin
-                arc = np.maximum(times.to_numpy()[_pairs(ends, codes, words)[2]] - DISCOUNT, 0) / np.maximum(seen, 1)
+                arc = np.maximum(np.abs(times.to_numpy())[_pairs(ends, codes, words)[2]] - DISCOUNT, 0) / np.maximum(seen, 1)
                 steps = [np.log10(root[codes]), np.log10(arc + fail * root[codes])]
                 yield pa.RecordBatch.from_arrays(
                     [doc_id, held, pa.array(np.diff(np.append(0, ends)).astype(np.int64)),
@@ -163,10 +177,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     # At most one row per block and word, and each block gets back no more than its dictionary and its pairs.
     wanted = blocks.select("block", F.posexplode("words").alias("at", "word"))
     states = counts.join(followers, "word", "left").select("word", F.struct("c", F.coalesce("followers", F.lit(0)).alias("n")).alias("s"))
-    known = (wanted.join(states, "word").groupBy("block").agg(F.collect_list(F.struct("at", "s.c", "s.n")).alias("known"))
-             .select("block", F.col("known.at").alias("at"), F.col("known.c").alias("c"), F.col("known.n").alias("n")))
-    own_pairs = pairs.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "times"))).alias("parts")).select(
-        "block", F.flatten("parts.times").alias("times"))
+    known = stored(wanted.join(states, "word").groupBy("block").agg(F.collect_list(F.struct("at", "s.c", "s.n")).alias("known"))
+                   .select("block", F.col("known.at").alias("at"), F.col("known.c").alias("c"), F.col("known.n").alias("n")),
+                   "known-words", free_shuffles=True)
     return blocks.join(known, "block", "left").join(own_pairs, "block").select(
         "doc_id", "held_out", "ends", "codes", "words", "at", "c", "n", "times").mapInArrow(
         run, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
