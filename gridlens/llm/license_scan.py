@@ -76,7 +76,7 @@ STATEMENTS = [
     (3, r"spdx license identifier {}"),
     (3, r"subject to (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{}"),
     (2, r"under (?:the )?{}"),
-    (2, r"{} version(?: [0-9]+)+"),
+    (2, r"{} version(?: [0-9]++)++"),  # possessive, or long rows of numbers exhaust the stack
     (1, r"{}"),
 ]
 #: whole sentences of license texts, over lower-case words

@@ -43,6 +43,8 @@ ENCODE_BYTES = 1 << 20
 # A byte-level tokenizer never joins text across a space that a visible character follows. Bytes
 # that may begin a white-space character of several bytes do not count as visible.
 _VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+# Chunks begin with a space and one of these; special tokens such as <|endoftext|> stay with the blanks before them.
+_OPENING = _VISIBLE & (np.arange(256) != ord("<"))
 
 Packing = list[tuple[tuple[int, ...], int]]
 
@@ -55,7 +57,6 @@ class ChunkEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         # In a byte-level vocabulary each character of a token stands for one byte.
         self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
@@ -90,7 +91,7 @@ class ChunkEncoder:
         """The ids of all rows of a block, and where each row's ids begin and end."""
         data, n = block.data, len(block.data)
         starts = np.zeros(n + 1, bool)
-        starts[:-2] = (data[:-1] == 0x20) & _VISIBLE[data[1:]] if n > 1 else False
+        starts[:-2] = (data[:-1] == 0x20) & _OPENING[data[1:]] if n > 1 else False
         starts[block.ends] = True
         starts = np.flatnonzero(starts)
         start, end = starts[:-1], starts[1:]
@@ -102,7 +103,8 @@ class ChunkEncoder:
         new = np.append(self.keys, np.uint64(0))[at] != keys
         new = np.flatnonzero(new)
         if len(new):
-            spaced = data[start[first[new]]] == 0x20
+            begin = start[first[new]]
+            spaced = (data[begin] == 0x20) & (end[first[new]] > begin + 1) & _OPENING[data[np.minimum(begin + 1, n - 1)]]
             new = np.concatenate([new[spaced], new[~spaced]])
             self._learn(keys[new], [data[start[i]: end[i]].tobytes() for i in first[new]], int(spaced.sum()))
         code = self.code[np.searchsorted(self.keys, keys)][code]

@@ -140,6 +140,7 @@ def test_packing_places_every_token_once(spark, odd_texts):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer)
+    odd_texts = [*odd_texts, "ends in blanks  ", " \u00a0x", " ", "a  <|endoftext|> b <|endoftext|>", " <|endoftext|>", "x \n <b> < c"]
     found = packing.pack_documents(docs_of(spark, odd_texts), tokenizer).toPandas().sort_values(["sequence_id", "offset"])
     for _, sequence in found.groupby("sequence_id"):
         assert sequence.offset.tolist() == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() <= packing.CAPACITY
@@ -208,6 +209,11 @@ def test_license_statements(spark):
     assert (found[1].n_base, found[1].first_word, found[1].last_word) == (2, 0, 2)
 
 
+def test_license_with_a_long_row_of_numbers(spark):
+    long = docs_of(spark, ["MIT License version" + " 1" * 50_000])
+    assert [r.labels for r in license_scan.scan_licenses(long).collect()] == ["mit"]
+
+
 def test_every_license_name_is_found(spark):
     names = {
         "0bsd": "0BSD|Zero-Clause BSD|BSD Zero Clause", "afl": "Academic Free License", "agpl": "Affero General Public License",
