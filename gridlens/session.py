@@ -51,6 +51,13 @@ def is_folder(spark: SparkSession, path: str) -> bool | None:
     return files.getFileStatus(place).isDirectory() if files.exists(place) else None
 
 
+def data_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the files of the table at ``path`` do: their names, sizes and times."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
+    return ",".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
+
+
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
