@@ -22,7 +22,6 @@ from gridlens.sources.tables import read_table
 
 ERROR_RATE = 0.2
 PROBE_WORDS = 4
-MIN_ITEM_WORDS = 8
 ITEMS_PER_PASS = 20_000
 
 
@@ -67,7 +66,7 @@ def _items(rows: list, error_rate: float) -> tuple[list[Item], dict[int, np.ndar
         cut = np.searchsorted(words.row, np.arange(block.rows + 1))
         for i in range(block.rows):
             n = int(cut[i + 1] - cut[i])
-            if n < MIN_ITEM_WORDS:
+            if n < PROBE_WORDS:
                 continue
             budget = min(int(n * error_rate), n // PROBE_WORDS - 1)
             own = slice(cut[i], cut[i + 1])
@@ -101,8 +100,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
     """One row per copy: ``doc_id``, ``item_id``, ``edits`` in words, ``first_word``, ``end_word``.
 
     Items are searched for in passes of at most ``ITEMS_PER_PASS``, which bounds what is sent to
-    the tasks. Items of under ``MIN_ITEM_WORDS`` words (or null) are no evidence of a copy and match
-    nothing; null or empty texts hold no item; repeated rows are each reported.
+    the tasks. Items of under eight words must occur unchanged. Those of under ``PROBE_WORDS`` words (or
+    null) stand in many texts by chance and match nothing; null or empty texts hold no item; repeated rows
+    are each reported.
     """
     spark, found = docs.sparkSession, None
     rows: list = []

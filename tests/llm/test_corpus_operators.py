@@ -158,6 +158,12 @@ def test_benchmark_copies_with_edits(spark):
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(0, 7, 0), (1, 7, 1)}
 
 
+def test_short_benchmark_items_must_occur_unchanged(spark):
+    items = spark.createDataFrame([(1, "Which river is the longest?"), (2, "one two three four"), (3, "is the")], "item_id long, text string")
+    docs = docs_of(spark, ["asked: which  river\nis the longest? ok", "which river was the longest?", "one two three four", None, ""])
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in decontamination.find_items(docs, items).collect()) == [(0, 1, 0), (2, 2, 0)]
+
+
 def test_passages_with_a_changed_word(spark):
     rng = random.Random(3)
     own = [[f"d{d}w{rng.randrange(10**6)}" for _ in range(200)] for d in range(3)]
