@@ -130,8 +130,8 @@ def dedup_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars:
 
     Lines are split at line feeds; a null or empty text is one empty line, and a null stays null
     unless it has an id that also names another row. Rows with the same id count as one document
-    and repeated rows get the same text. Rows without an id keep all lines. Columns of ``docs``
-    named ``n_lines`` or ``n_dropped`` are replaced.
+    and repeated rows get the same text. Rows without an id keep all lines. Columns of ``docs`` stay as
+    they are: where one is named ``n_lines`` or ``n_dropped``, the new one gets a leading underscore.
     """
     def apply(texts: pd.Series, keeps: pd.Series) -> pd.DataFrame:
         out = []
@@ -146,13 +146,17 @@ def dedup_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars:
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
     applied = F.pandas_udf(apply, "text string, n_lines bigint, n_dropped bigint")
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    counts = {}
+    for name in ("n_lines", "n_dropped"):
+        counts[name] = name
+        while counts[name] in docs.columns:
+            counts[name] = "_" + counts[name]
     bits = keep_bitmaps(docs, min_documents, min_chars).select(
         F.col("doc_id").alias("_bitmap_of"), F.col("keep").alias("_keep_bits"))
-    done = docs.select(*columns).join(bits, F.col("doc_id") == F.col("_bitmap_of"), "left").withColumn(
+    done = docs.join(bits, F.col("doc_id") == F.col("_bitmap_of"), "left").withColumn(
         "_lines", applied("text", "_keep_bits"))
-    return done.select(*[F.col("_lines.text").alias("text") if c == "text" else F.col(c) for c in columns],
-                       "_lines.n_lines", "_lines.n_dropped")
+    return done.select(*[F.col("_lines.text").alias("text") if c == "text" else F.col(c) for c in docs.columns],
+                       *[F.col(f"_lines.{name}").alias(free) for name, free in counts.items()])
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,18 @@
 """Personal data in texts: strict patterns, and a skip-chain conditional random field around them.
 
 E-mail and IP addresses, payment cards and phone numbers in their usual form are found by pattern.
-Other mentions, such as a phone number repeated without its country code, are judged by a random
+Other mentions, such as access tokens or a phone number without its country code, are judged by a random
 field over all candidate mentions of a document. Neighbouring mentions share a potential, and so do
 mentions anywhere in the text whose digits or names are alike; loopy message passing then carries
 what is known about one mention to the others. Its weights are fitted to the strict findings of a
-bounded sample of texts.
+bounded sample of texts and to a few labelled examples.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,39 @@ from pyspark.sql import functions as F
 from gridlens.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-LABELS = (*KINDS, "other")
+LABELS = (*KINDS, "secret", "other")
+SECRET, OTHER = len(KINDS), len(KINDS) + 1
 SAMPLE_TEXTS = 2_000
 ROUNDS = 8
 MIN_BELIEF = 0.9
+MAX_NEAR = 1.0
 SUFFIX_DIGITS = 7
-MAX_MENTION = 28
+SAMPLE_CHARS = 20_000
+EXAMPLE_SHARE = 0.2
+
+# Mentions in the brackets of made-up sentences, with their labels.
+EXAMPLES = (
+    ('token = "<8f14e45fceea167a5a36dedd4bea2543>"', "secret"),
+    ('api_key: "<AbC9dEf3GhI7jKl2MnO5pQr8>"', "secret"),
+    ("Authorization: Bearer <9zX8yW7vU6tS5rQ4pO3nM2lK1j>", "secret"),
+    ("password=<correct7horse8battery9staple>", "secret"),
+    ("my access token <c4ca4238a0b923820dcc509a6f75849b> works", "secret"),
+    ('"client_secret": "<q1w2e3r4t5y6u7i8o9p0a1s2>"', "secret"),
+    ("it was sent with <eccbc87e4b5ce2fe28308fd9f2a7baf3>", "secret"),
+    ("and there stood <d3d9446802a44259755d38e6d163e820>", "other"),
+    ("fixed in commit <a87ff679a2f3e71d9181a67b7542122c>", "other"),
+    ("sha256: <e4da3b7fbbce2345d7772b0674a318d5e4da3b7f>", "other"),
+    ("checksum = <1679091c5a880faf6fb5e6087eb1b2dc>", "other"),
+    ("see the file <annual_report_2019_final_version_2>", "other"),
+    ("at revision <45c48cce2e2d7fbdea1afc51c7c6ad26>", "other"),
+    ("Phone: <(555) 010-4477>", "phone"),
+    ("call me at <555 010 9921> tonight", "phone"),
+    ("tel <0555-010-2233>", "phone"),
+    ("mail <anna@intranet>", "email"),
+    ("serial number <555 010 3344>", "other"),
+    ("an order of <120000450>", "other"),
+    ("from <2016-10-06 10:00>", "other"),
+)
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -36,7 +63,12 @@ _DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MENTION = re.compile(r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9])++|[^\s@]{1,64}@[^\s@]{1,255}")
+_OPAQUE = re.compile(r"[A-Za-z0-9_/+=-]{20,}+")
 _ROUGH = r"[0-9@]"
+_CUES = (("mail", "contact"), ("phone", "tel", "call", "fax", "mobile"), ("card", "visa", "payment"),
+         ("token", "secret", "passw", "pwd", "api_key", "api-key", "apikey", "auth", "bearer", "credential", "access key"),
+         ("commit", "sha", "md5", "checksum", "digest", "revision", "hash"))
+N_FEATURES = 16
 
 Span = tuple[int, int, str]
 
@@ -76,64 +108,93 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def _is_opaque(mention: str) -> bool:
+    """Long, without blanks, and of letters mixed with at least four digits."""
+    return (_OPAQUE.fullmatch(mention) is not None and sum(c.isdigit() for c in mention) >= 4
+            and any(c.isalpha() for c in mention))
+
+
 def _features(text: str, start: int, end: int) -> np.ndarray:
     """What a mention looks like, apart from what makes it a strict match."""
     mention = text[start:end]
-    digits = sum(c.isdigit() for c in mention)
+    opaque, digits = _is_opaque(mention), sum(c.isdigit() for c in mention)
     before = text[max(0, start - 24): start].lower()
-    return np.array([1, "@" in mention, digits <= 4, 5 <= digits <= 8, 9 <= digits <= 12, digits >= 13,
-                     mention.count(".") == 3, any(c in mention for c in "( )-"),
-                     any(w in before for w in ("mail", "contact")), any(w in before for w in ("phone", "tel", "call", "fax", "mobile")),
-                     any(w in before for w in ("card", "visa", "payment")), "ip" in before.split()], float)
+    return np.array([1, opaque, "@" in mention, *(not opaque and a <= digits <= b for a, b in ((0, 4), (5, 8), (9, 12), (13, 1e9))),
+                     mention.count(".") == 3, not opaque and any(c in mention for c in "( )-"), "ip" in before.split(),
+                     before.rstrip("\"' ")[-1:] in ("=", ":"), *(any(w in before for w in cue) for cue in _CUES)], float)
 
 
 def _alike(text: str, start: int, end: int) -> str:
-    """What repeated or similar mentions have in common: the last digits, or the name before the @."""
+    """What repeated or similar mentions have in common: the last digits, the name before the @, or all of a token."""
     mention = text[start:end]
     if "@" in mention:
         return mention.split("@")[0].lower()
+    if _is_opaque(mention):
+        return mention
     digits = "".join(c for c in mention if c.isdigit())
     return digits[-SUFFIX_DIGITS:] if len(digits) >= SUFFIX_DIGITS else ""
 
 
-def _mentions(text: str, strict: list[Span]) -> list[tuple[int, int, int]]:
-    """Strict matches with their label, and other candidates with -1, in order of the text."""
-    taken = sorted((a, b, KINDS.index(k)) for a, b, k in strict)
+def _apart(found: Iterable[re.Match], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Those matches that overlap nothing in ``taken``, which is in order of the text."""
     out, k, reached = [], 0, 0
-    for m in _MENTION.finditer(text):
-        while k < len(taken) and taken[k][1] <= m.start():
+    for m in found:
+        while k < len(taken) and taken[k][0] < m.end():
             reached = max(reached, taken[k][1])
             k += 1
-        if m.end() - m.start() <= MAX_MENTION and reached <= m.start() and (k == len(taken) or taken[k][0] >= m.end()):
+        if reached <= m.start():
             out.append((m.start(), m.end(), -1))
-    return sorted(out + taken)
+    return out
+
+
+def _mentions(text: str, strict: list[Span]) -> list[tuple[int, int, int]]:
+    """Strict matches with their label, and other candidates with -1, in order of the text.
+
+    A token may hold digits that also make a strict match; both are kept.
+    """
+    taken = sorted((a, b, KINDS.index(k)) for a, b, k in strict)
+    opaque = _apart((m for m in _OPAQUE.finditer(text) if _is_opaque(m[0]) and text[m.end(): m.end() + 1] != "@"),
+                    [t for t in taken if t[2] == KINDS.index("email")])
+    taken = sorted(taken + opaque)
+    return sorted(taken + _apart(_MENTION.finditer(text), taken))
 
 
 def fit_weights(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unary weights and the log-potentials of neighbouring and of similar mentions.
 
     Each part is fitted by itself (piecewise training): a regularised softmax for single mentions, and
-    smoothed co-occurrence for pairs.
+    smoothed co-occurrence for pairs. ``EXAMPLES`` make up a fixed share of what the softmax learns from,
+    so it knows every label whatever the texts hold. Tokens in the texts have no known label and teach nothing.
     """
-    x, y = [np.zeros(12)], [len(KINDS)]
-    near, alike = np.ones((5, 5)), np.ones((5, 5)) + 20 * np.eye(5)
+    n = len(LABELS)
+    x, y = [], []
+    near, alike = np.ones((n, n)), np.ones((n, n)) + 100 * np.eye(n)
     for text in texts:
         nodes = _mentions(text, strict_spans(text))
         # What resembles a strict match elsewhere in the text is no example of anything else.
         known = {_alike(text, a, b) for a, b, label in nodes if label >= 0}
-        nodes = [n for n in nodes if n[2] >= 0 or not (key := _alike(text, *n[:2])) or key not in known]
-        labels = [label if label >= 0 else len(KINDS) for _, _, label in nodes]
+        nodes = [m for m in nodes if m[2] >= 0 or not (
+            _is_opaque(text[m[0]: m[1]]) or (key := _alike(text, *m[:2])) and key in known)]
+        labels = [label if label >= 0 else OTHER for _, _, label in nodes]
         x += [_features(text, a, b) for a, b, _ in nodes]
         y += labels
         for a, b in zip(labels, labels[1:]):
             near[a, b] += 1
-    x, target, weights = np.array(x), np.eye(5)[y], np.zeros((12, 5))
-    for _ in range(300):
+    share = np.full(len(x), (1 - EXAMPLE_SHARE) / max(len(x), 1))
+    for text, label in EXAMPLES:
+        start, end = text.index("<"), text.index(">") - 1
+        x.append(_features(text.replace("<", "").replace(">", ""), start, end))
+        y.append(LABELS.index(label))
+    share = np.append(share, np.full(len(EXAMPLES), EXAMPLE_SHARE / len(EXAMPLES)))
+    rows, place = np.unique(np.column_stack([x, y]), axis=0, return_inverse=True)
+    share = np.bincount(place.ravel(), share)[:, None]
+    x, target, weights = rows[:, :-1], np.eye(n)[rows[:, -1].astype(int)], np.zeros((N_FEATURES, n))
+    for _ in range(3000):
         p = np.exp(x @ weights)
         p /= p.sum(1, keepdims=True)
-        weights += 0.5 * (x.T @ (target - p) / len(x) - 0.01 * weights)
+        weights += 0.5 * (x.T @ (share * (target - p)) - 0.0005 * weights)
     ratio = near / near.sum(1, keepdims=True) / (near.sum(0) / near.sum())
-    return weights, np.clip(np.log(ratio), -1, 1), np.log(alike / alike.mean())
+    return weights, np.clip(np.log(ratio), -MAX_NEAR, MAX_NEAR), np.log(alike / alike.mean())
 
 
 def infer(unary: np.ndarray, edges: list[tuple[int, int, np.ndarray]], rounds: int = ROUNDS) -> np.ndarray:
@@ -157,59 +218,67 @@ def infer(unary: np.ndarray, edges: list[tuple[int, int, np.ndarray]], rounds: i
 
 
 def added_spans(text: str, strict: list[Span], model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[Span]:
-    """Further mentions that the field is sure of and that resemble one found elsewhere in the text."""
+    """Further mentions that the field is sure of."""
     nodes = _mentions(text, strict)
+    if all(label >= 0 for _, _, label in nodes):
+        return []
     groups = defaultdict(list)
     for i, (a, b, _) in enumerate(nodes):
         if key := _alike(text, a, b):
             groups[key].append(i)
     # Similar mentions form a ring rather than all pairs, so the work stays in proportion to them.
     groups = [g for g in groups.values() if len(g) > 1]
-    if not any(nodes[i][2] < 0 for g in groups for i in g):
-        return []
     weights, near, alike = model
     unary = np.array([_features(text, a, b) for a, b, _ in nodes]) @ weights
-    for i, (_, _, label) in enumerate(nodes):
-        if label >= 0:
-            unary[i] = np.where(np.arange(5) == label, 0.0, -30.0)
+    label = np.array([n[2] for n in nodes])
+    # Two neighbours shift the odds by a bounded factor; where that cannot suffice, no message needs to be sent.
+    odds = unary[:, :OTHER].max(1) - unary[:, OTHER] + 4 * MAX_NEAR
+    if not any(label[i] < 0 for g in groups for i in g) and odds[label < 0].max() < np.log(MIN_BELIEF / (1 - MIN_BELIEF)):
+        return []
+    unary[label >= 0] = np.where(np.arange(len(LABELS)) == label[label >= 0, None], 0.0, -30.0)
     edges = [(i, i + 1, near) for i in range(len(nodes) - 1)]
     edges += [(i, j, alike) for g in groups for i, j in zip(g, g[1:] + (g[:1] if len(g) > 2 else []))]
     beliefs = infer(unary, edges)
-    backed = {i for g in groups if any(nodes[j][2] >= 0 for j in g) for i in g}
-    return [(nodes[i][0], nodes[i][1], LABELS[k]) for i in sorted(backed) if nodes[i][2] < 0
-            and (k := int(beliefs[i].argmax())) < len(KINDS) and beliefs[i, k] >= MIN_BELIEF]
+    best = beliefs.argmax(1)
+    sure = (label < 0) & (best != OTHER) & (beliefs.max(1) >= MIN_BELIEF)
+    return [(*nodes[i][:2], LABELS[best[i]]) for i in np.flatnonzero(sure)]
 
 
 def find_personal_data(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
-    """``doc_id``, strict findings per kind, and ``strict`` and ``spans`` as kind:start:end lists.
+    """``doc_id``, strict findings per kind, ``strict`` and ``spans`` as kind:start:end lists, and ``n_spans``.
 
-    Positions count characters. Null or empty texts have no spans; repeated rows are each searched. The
-    field is fitted to at most ``sample_texts`` texts with digits or an @; all texts are searched whole.
+    Positions count characters. Null or empty texts have no spans; repeated rows are each searched; other
+    columns are not read. The field is fitted to the first ``SAMPLE_CHARS`` characters of about ``sample_texts``
+    texts with digits or an @, chosen by a hash of id and text; all texts are searched whole.
     """
-    sample = [r.text[:20_000] for r in docs.where(F.col("text").rlike(_ROUGH)).select("text").limit(sample_texts).collect()]
-    model = fit_weights(sample)
+    rough = docs.where(F.col("text").rlike(_ROUGH))
+    share = sample_texts / max(rough.count(), 1)
+    chosen = rough.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+    sample = chosen.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(2 * sample_texts).collect()
+    model = fit_weights(sorted(r.text for r in sample))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1)
             likely = pc.fill_null(pc.match_substring_regex(texts, _ROUGH), False).to_numpy(zero_copy_only=False)
-            counts, strict_text, all_text = np.zeros((4, len(batch)), np.int64), [""] * len(batch), [""] * len(batch)
+            counts, strict_text, all_text = np.zeros((5, len(batch)), np.int64), [""] * len(batch), [""] * len(batch)
             for i in np.flatnonzero(likely):
                 text = texts[int(i)].as_py()
                 strict = strict_spans(text)
-                every = sorted(strict + added_spans(text, strict, model), key=lambda s: (s[0], KINDS.index(s[2])))
+                every = sorted(strict + added_spans(text, strict, model), key=lambda s: (s[0], LABELS.index(s[2])))
+                counts[-1, i] = len(every)
                 for _, _, kind in strict:
                     counts[KINDS.index(kind), i] += 1
                 strict_text[i], all_text[i] = (",".join(f"{k}:{a}:{b}" for a, b, k in s) for s in (strict, every))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, counts), pa.array(strict_text), pa.array(all_text)],
-                ["doc_id", *[f"n_{k}" for k in KINDS], "strict", "spans"])
+                ["doc_id", *[f"n_{k}" for k in KINDS], "n_spans", "strict", "spans"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, strict string, spans string")
+        run, "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, n_spans bigint, strict string, spans string")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, with a digest of the strict findings."""
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("strict", 256).alias("base_sha256"), "spans")
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("strict", 256).alias("base_sha256"), "spans", "n_spans")

@@ -2,8 +2,9 @@
 
 Every text is measured once. Failures are summed per host, and each host's failure rate is
 shrunk towards all hosts' by a beta prior fitted to them, so a host with two documents is not
-condemned for one. Documents that break a firm rule go; documents that break a soft rule go
-unless their host's shrunk rate shows that its documents are nearly always good.
+condemned for one. Documents that break a firm rule go. The limits of the soft rules follow the
+host: they are wider where its documents fail less often than the prior expects, and narrower
+where they fail more often, so the host decides about documents near a limit.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import words as W
+from gridlens.llm.storage import stored
 from gridlens.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -23,7 +25,8 @@ MAX_REPEATED_PERCENT = 50
 MAX_SYMBOLS_PER_WORD = 0.2
 MAX_DUPLICATE_LINES = 0.3
 MEAN_WORD_CHARS = (2.0, 30.0)
-TRUSTED_RATE = 0.02
+# How far a host can narrow or widen the soft limits.
+HOST_ALLOWANCE = (0.67, 2.0)
 
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words"]
@@ -81,23 +84,23 @@ def breaks_firm_rule() -> Column:
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def breaks_soft_rule() -> Column:
-    """Symbol litter, repeated lines or words of odd length."""
-    mean = F.col("word_chars") / F.greatest("n_words", F.lit(1))
-    return ((F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"))
-            | (F.col("n_dup_lines") > MAX_DUPLICATE_LINES * F.col("n_lines"))
-            | (mean < MEAN_WORD_CHARS[0]) | (mean > MEAN_WORD_CHARS[1]))
+def soft_excess() -> Column:
+    """How near a text comes to the soft limits on symbols, repeated lines and odd word lengths; above 1 it breaks one."""
+    words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
+    mean = F.greatest(F.col("word_chars"), F.lit(1)) / words
+    return F.greatest(F.col("n_symbols") / words / MAX_SYMBOLS_PER_WORD, F.col("n_dup_lines") / lines / MAX_DUPLICATE_LINES,
+                      MEAN_WORD_CHARS[0] / mean, mean / MEAN_WORD_CHARS[1])
 
 
 def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
-    """Documents, failures and shrunk failure rate of each host; documents without one share a host.
+    """Documents, failures, shrunk failure rate and ``expected_rate`` of each host; documents without one share a host.
 
     The beta prior has the mean and variance of the hosts' own rates. Where the hosts do not
     differ more than chance (or there is one host), the prior weighs as much as 1,000 documents.
     """
     hosts = measured.groupBy(F.col(host).alias("host")).agg(
         F.count("*").alias("docs"),
-        F.sum((breaks_firm_rule() | breaks_soft_rule()).cast("long")).alias("failures"))
+        F.sum((breaks_firm_rule() | (soft_excess() > 1)).cast("long")).alias("failures"))
     rate = F.col("failures") / F.col("docs")
     prior = hosts.agg(F.avg(rate).alias("m"), F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("v"),
                       F.avg(1 / F.col("docs")).alias("noise"))
@@ -108,7 +111,8 @@ def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     # The prior is a single row.
     return hosts.join(F.broadcast(prior)).select(
         "host", "docs", "failures",
-        ((F.col("failures") + F.col("m") * F.col("w")) / (F.col("docs") + F.col("w"))).alias("host_rate"))
+        ((F.col("failures") + F.col("m") * F.col("w")) / (F.col("docs") + F.col("w"))).alias("host_rate"),
+        F.col("m").alias("expected_rate"))
 
 
 def judge(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", host: str = "source") -> DataFrame:
@@ -117,14 +121,15 @@ def judge(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", host: str
     Null or empty texts have no words and fail; repeated rows are each judged; an empty table
     gives no rows. Other columns of ``docs`` are not read.
     """
-    measured = measure(docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("source"),
-                                   F.col(text).alias("text")))
+    measured = stored(measure(docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("source"),
+                                          F.col(text).alias("text"))), "text-measures")
     rates = host_rates(measured)
+    low, high = map(F.lit, HOST_ALLOWANCE)
+    allowance = F.greatest(low, F.least(high, F.col("expected_rate") / F.col("host_rate")))
     return (measured.join(rates, measured.source.eqNullSafe(rates.host), "left")
             .withColumn("base_failed", breaks_firm_rule())
-            .withColumn("kept", ~F.col("base_failed") & (
-                ~breaks_soft_rule() | (F.col("host_rate") <= TRUSTED_RATE)))
-            .drop("host", "docs", "failures"))
+            .withColumn("kept", ~F.col("base_failed") & (soft_excess() <= allowance))
+            .drop("host", "docs", "failures", "expected_rate"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

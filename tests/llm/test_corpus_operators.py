@@ -208,6 +208,36 @@ def test_personal_data_and_its_repeats():
     assert [text[a:b] for a, b, _ in personal_data.added_spans(text, strict, model)] == ["(555) 123-4567"]
 
 
+def test_secrets_have_no_pattern_of_their_own():
+    # Made-up tokens and numbers.
+    model = personal_data.fit_weights([])
+    token, other = "04dbebab91ab85687d33eeaaf9ac699e1188f962", "9233a8ecf7c5b09fe5949719b6b82bc439e9329b"
+    text = f'set token = "{token}" here. Fixed in commit {other}. After many other words {token} stands alone. Phone 555-010-7788'
+    found = [(text[a:b], kind) for a, b, kind in personal_data.added_spans(text, [], model)]
+    assert found == [(token, "secret"), (token, "secret"), ("555-010-7788", "phone")]
+    for clean in (f"see {token} there", "In 2016 there were 123456789 of 12.5, 1 2 3", "room 555-010-7788"):
+        assert personal_data.added_spans(clean, [], model) == []
+
+
+def test_hosts_decide_about_documents_near_a_limit(spark):
+    clean = " ".join(f"word{i}" for i in range(100))
+    litter = {n: clean + " #" * n for n in (18, 50)}  # just below and clearly above a fifth of the words
+    rows = [(f"good{i}", clean, "good") for i in range(300)] + [(f"bad{i}", "too short", "bad") for i in range(300)]
+    rows += [(f"plain{h}.{i}", clean if i % 4 else "too short", f"plain{h}") for i in range(100) for h in range(6)]
+    rows += [(f"{host}-{n}", text, host) for host in ("good", "bad", "plain0") for n, text in litter.items()]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, name string, text string, source string")
+    kept = {rows[r.doc_id][0] for r in quality_rules.judge(docs).where("kept").collect()}
+    assert kept & {name for name, _, _ in rows[-6:]} == {"good-18", "good-50", "plain0-18"}
+    assert all(name in kept for name, text, _ in rows if text == clean)
+
+
+def test_line_counts_leave_columns_of_that_name_alone(spark, odd_texts):
+    docs = docs_of(spark, odd_texts).withColumn("n_lines", F.lit("own"))
+    done = line_dedup.dedup_lines(docs)
+    assert done.columns == [*docs.columns, "_n_lines", "n_dropped"]
+    assert {r.n_lines for r in done.collect()} == {"own"}
+
+
 def test_license_statements(spark):
     texts = ["Under the GNU Lesser General Public License", "MIT\nLicense, mit-license", "Licensed under CC BY-NC 4.0.", None, "mitlicense"]
     found = {r.doc_id: r for r in license_scan.scan_licenses(docs_of(spark, texts)).collect()}
