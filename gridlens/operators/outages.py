@@ -99,13 +99,15 @@ def pair_events(boundary: DataFrame, unmatched: str = "drop",
     second lies in the inclusive range; ends before its lower bound can never be
     matched by such starts, so they are dropped before the shuffle.
 
+    Events without a device pair with nothing and are left out.
+
     Plan: one exchange on (device, bucket) feeds a descending running ``min``
     of end times inside each bucket; starts with no end left in their bucket
     take the first end of the next bucket that has one, from a per-bucket table.
     """
     if unmatched not in ("drop", "null"):
         raise ValueError("unmatched must be 'drop' or 'null'")
-    b = boundary.withColumn("_sec", whole_seconds(F.col("event_ts")))
+    b = boundary.where(F.col("device").isNotNull()).withColumn("_sec", whole_seconds(F.col("event_ts")))
     is_start = F.col("kind") == "start"
     if start_between is not None:
         lo, hi = (epoch_second(v) for v in start_between)
@@ -119,8 +121,10 @@ def pair_events(boundary: DataFrame, unmatched: str = "drop",
 
     later = (Window.partitionBy("device").orderBy(F.col("_bucket").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (b.groupBy("device", "_bucket").agg(F.min(end_ts).alias("_first_end"))
-             .select("device", "_bucket", F.min("_first_end").over(later).alias("_end_later")))
+    # Repeats do not matter to a minimum. The count keeps Spark from dropping the removal of repeats here, so that both
+    # branches share one scan and one shuffle of the events.
+    carry = (b.groupBy("device", "_bucket").agg(F.min(end_ts).alias("_first_end"), F.count("*").alias("_rows"))
+             .where("_rows > 0").select("device", "_bucket", F.min("_first_end").over(later).alias("_end_later")))
 
     paired = staged.join(carry, ["device", "_bucket"], "left").withColumn(
         "end_ts", F.coalesce(F.col("_end_here"), F.col("_end_later")))
@@ -138,16 +142,18 @@ def debounce(events: DataFrame, within_s: int = 3600, bucket_s: int = DEFAULT_BU
     Predecessors are taken per (device, event_code) in the order event_ts,
     utility_id, premise_id, region (nulls first), whether or not they were kept.
     The previous event of a bucket's first row comes from a per-bucket table.
+    Events without a device are left out.
     """
     keys = ["device", "event_code"]
-    e = events.withColumn("_sec", whole_seconds(F.col("event_ts"))) \
+    e = events.where(F.col("device").isNotNull()).withColumn("_sec", whole_seconds(F.col("event_ts"))) \
         .withColumn("_bucket", _bucket(F.col("_sec"), bucket_s))
     order = [F.col(c).asc_nulls_first() for c in ("event_ts", "utility_id", "premise_id", "region")]
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     staged = e.withColumn("_prev_sec", F.lag("_sec").over(w))
     prev_bucket = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = (e.groupBy(*keys, "_bucket").agg(F.max("_sec").alias("_last_sec"))
-             .select(*keys, "_bucket", F.lag("_last_sec").over(prev_bucket).alias("_carry_sec")))
+    # The count has the same purpose as in ``pair_events``.
+    carry = (e.groupBy(*keys, "_bucket").agg(F.max("_sec").alias("_last_sec"), F.count("*").alias("_rows"))
+             .where("_rows > 0").select(*keys, "_bucket", F.lag("_last_sec").over(prev_bucket).alias("_carry_sec")))
     prev = F.coalesce(F.col("_prev_sec"), F.col("_carry_sec"))
     return (staged.join(carry, keys + ["_bucket"], "left")
             .where(prev.isNull() | (F.col("_sec") - prev >= within_s))
@@ -200,6 +206,29 @@ def peak_devices(pairs: DataFrame, first_day: dt.date, last_day: dt.date) -> Dat
         F.timestamp_seconds("peak_s").cast("timestamp_ntz").alias("peak_ts"))
 
 
+def reliability(events: DataFrame, pairs: DataFrame, period: tuple[dt.datetime, dt.datetime] = REPORT_PERIOD) -> DataFrame:
+    """How often and how long the average device of each region was interrupted.
+
+    ``events`` are the distinct events: they tell which devices there are, and each device's region is the one it
+    reports most often (ties: the first by name). ``pairs`` are all its outages; those with the same end are one
+    interruption, from the earliest start, and count in full if they start in ``period``.
+    """
+    reports = events.groupBy("device", "region").agg(F.count("*").alias("n"))
+    usual = F.min(F.when(F.col("region").isNotNull(), F.struct((-F.col("n")).alias("n"), "region")))
+    homes = reports.groupBy("device").agg(usual["region"].alias("region"))
+    lo, hi = (epoch_second(v) for v in period)
+    outs = (pairs.groupBy("device", whole_seconds(F.col("end_ts")).alias("end_s"))
+            .agg(F.min(whole_seconds(F.col("start_ts"))).alias("start_s"))
+            .where(F.col("start_s").between(lo, hi))
+            .groupBy("device").agg(F.count("*").alias("times"), F.sum(F.col("end_s") - F.col("start_s")).alias("seconds")))
+    sums = homes.join(outs, "device", "left").groupBy("region").agg(
+        F.count("*").alias("devices"), F.coalesce(F.sum("times"), F.lit(0)).alias("interruptions"),
+        (F.coalesce(F.sum("seconds"), F.lit(0)) / 60.0).alias("minutes"))
+    return sums.select("region", "devices", "interruptions", (F.col("interruptions") / F.col("devices")).alias("saifi"),
+                       (F.col("minutes") / F.col("devices")).alias("saidi_min"),
+                       F.try_divide("minutes", "interruptions").alias("caidi_min"))
+
+
 def outage_extent(pairs: DataFrame) -> DataFrame:
     """Earliest start and latest end over all pairs, as times."""
     return pairs.agg(F.min("start_ts").alias("earliest_start"), F.max("end_ts").alias("latest_end"))

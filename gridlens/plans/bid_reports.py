@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.operators import bid_review
 from gridlens.operators import features as FE
 from gridlens.operators import metrics as M
 from gridlens.sources.tables import read_table
@@ -125,6 +126,17 @@ def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the reports above, over a view per raw table.
+def bid_win_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rates, won value and preparation time per quarter and geography, with subtotals."""
+    return bid_review.win_rates(bids_table(spark, data_dir))
+
+
+def bid_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bid features that are distributed differently in the validation file."""
+    bids = bids_table(spark, data_dir)
+    return bid_review.feature_drift(bids, bids_table(spark, data_dir, "bids_holdout"), FE.feature_columns(bids))
+
+
 _SCORED_SQL = """
 WITH scored AS (
   SELECT bids_id, proposal_result, confidence_percent, confidence_percent / 100.0 AS s,
@@ -181,3 +193,33 @@ SELECT column_name, value,
          AS value_index,
        count(*) AS n
 FROM pairs WHERE value IS NOT NULL GROUP BY column_name, value"""
+
+BID_WIN_REPORT_SQL = """
+WITH one AS (
+  SELECT DISTINCT bids_id, CAST(date_trunc('quarter', try_strptime(initiation_date, '%m/%d/%Y')) AS DATE) AS quarter,
+         nullif(trim(geo), '') AS geo, nullif(trim(sub_geo), '') AS sub_geo, proposal_result = 'Win' AS won,
+         overall_tcv AS tcv, duration_of_rfp_prep_in_days AS days
+  FROM bids)
+SELECT CASE grouping(quarter, geo, sub_geo) WHEN 7 THEN 'total' WHEN 3 THEN 'quarter' WHEN 1 THEN 'geo' ELSE 'sub_geo' END AS level,
+       quarter, geo, sub_geo, count(*) AS n_bids, count(*) FILTER (WHERE won) AS n_won,
+       count(*) FILTER (WHERE won) / count(*) AS win_rate, coalesce(sum(tcv) FILTER (WHERE won), 0) AS won_tcv,
+       CAST(quantile_cont(days, 0.5) AS DOUBLE) AS median_prep_days
+FROM one GROUP BY ROLLUP (quarter, geo, sub_geo)"""
+
+_FEATURE_VALUES_SQL = """(
+  UNPIVOT (SELECT CAST(COLUMNS(*) AS DOUBLE) FROM (
+    SELECT * EXCLUDE (bids_id, proposal_result, geo, sub_geo, solution_category, initiation_date, announced_date)
+    FROM (SELECT DISTINCT * FROM {table}))) ON COLUMNS(*) INTO NAME feature VALUE v)"""
+
+BID_FEATURE_DRIFT_SQL = f"""
+WITH a AS {_FEATURE_VALUES_SQL.format(table="bids")},
+b AS {_FEATURE_VALUES_SQL.format(table="bids_holdout")},
+counts AS (SELECT feature, v, sum(x) AS x, sum(y) AS y FROM (
+             SELECT feature, v, 1 AS x, 0 AS y FROM a UNION ALL SELECT feature, v, 0, 1 FROM b) GROUP BY ALL),
+shares AS (SELECT feature, sum(x) OVER upto / sum(x) OVER whole AS p, sum(y) OVER upto / sum(y) OVER whole AS q,
+                  sum(x) OVER whole AS n, sum(y) OVER whole AS m
+           FROM counts WINDOW upto AS (PARTITION BY feature ORDER BY v), whole AS (PARTITION BY feature))
+SELECT feature, (SELECT avg(v) FROM a WHERE a.feature = s.feature) AS training_mean,
+       (SELECT avg(v) FROM b WHERE b.feature = s.feature) AS validation_mean,
+       max(abs(p - q)) AS ks, max(abs(p - q)) > 1.358 * sqrt(1 / any_value(n) + 1 / any_value(m)) AS is_drifted
+FROM shares s GROUP BY feature"""

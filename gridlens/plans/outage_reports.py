@@ -140,6 +140,11 @@ def peak_devices_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.peak_devices(pair_events(spark, data_dir), lo.date(), hi.date() - dt.timedelta(days=1))
 
 
+def reliability_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interruptions per device and their length for each region, over the report period."""
+    return O.reliability(distinct_events(spark, data_dir), pair_events(spark, data_dir))
+
+
 def debounce_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events less than an hour after their predecessor removed."""
     return O.debounce(distinct_events(spark, data_dir))
@@ -279,3 +284,13 @@ DEBOUNCE_EVENTS_SQL = TYPED_EVENTS_SQL + DEBOUNCED_SQL.rstrip().rstrip(",") + "\
 OUTAGE_REPORT_DEBOUNCED_SQL = TYPED_EVENTS_SQL + DEBOUNCED_SQL + _pairs("deb") + f"""
 SELECT device, region, start_ts, end_ts, duration_s FROM pairs WHERE {REPORT_WINDOW}
 ORDER BY device, start_ts"""
+RELIABILITY_INDICES_SQL = TYPED_EVENTS_SQL + _pairs() + """,
+homes AS (SELECT device, arg_min(region, (-n, region)) FILTER (WHERE region IS NOT NULL) AS region
+          FROM (SELECT device, region, count(*) AS n FROM dist GROUP BY ALL) GROUP BY device),
+outs AS (SELECT device, date_trunc('second', end_ts) AS e, min(date_trunc('second', start_ts)) AS s FROM pairs GROUP BY ALL),
+per_device AS (SELECT device, count(*) AS times, sum(epoch(e) - epoch(s)) / 60.0 AS minutes FROM outs
+               WHERE s BETWEEN TIMESTAMP '2016-10-06 00:00:00' AND TIMESTAMP '2016-10-14 00:00:00' GROUP BY device)
+SELECT region, count(*) AS devices, CAST(coalesce(sum(times), 0) AS BIGINT) AS interruptions,
+       coalesce(sum(times), 0) / count(*) AS saifi, coalesce(sum(minutes), 0) / count(*) AS saidi_min,
+       sum(minutes) / nullif(sum(times), 0) AS caidi_min
+FROM homes LEFT JOIN per_device USING (device) GROUP BY region"""

@@ -31,6 +31,7 @@ CASES = [
     (PR.gap_hours_by_device, PR.GAP_HOURS_BY_DEVICE_SQL),
     (PR.ping_gaps_offset, PR.PING_GAPS_OFFSET_SQL),
     (R.peak_devices_out, R.PEAK_DEVICES_OUT_SQL),
+    (R.reliability_indices, R.RELIABILITY_INDICES_SQL),
     (H.outage_silence_check, H.OUTAGE_SILENCE_CHECK_SQL),
     (H.device_health, H.DEVICE_HEALTH_SQL),
 ]
