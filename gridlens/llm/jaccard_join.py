@@ -23,7 +23,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm import words as W
@@ -36,7 +36,7 @@ MIN_PERCENT = 75
 #: ones keep regions small.
 MAX_LAST = 1 << 17
 MIN_SETS_IN_BATCH = 3
-#: Size of the bit set that screens out shingles of a single document.
+#: Size of the bit set that screens out texts which no pair needs.
 SCREEN_BITS = 25
 #: Regions with so few points at home, or outside their largest group, are not split any further.
 LEAF_POINTS = 256
@@ -52,7 +52,7 @@ def _point(shingles: np.ndarray) -> int:
 
 
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
-    """Set size and point of every row; shingles that several points of a batch hold ride along."""
+    """Set size, point and text key of every row; shingles that several points of a batch hold ride along."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, points, sets = [], [], {}
@@ -64,60 +64,83 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
             often = times >= MIN_SETS_IN_BATCH
             blank = [None] * (len(counts) - 1)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(counts, pa.int64()), pa.array(points, pa.int64()),
+                batch.column(0), pa.array(counts, pa.int64()), pa.array(points, pa.int64()), batch.column(2),
                 pa.array([key[often].view(np.int64), *blank][:len(counts)], pa.list_(pa.int64())),
                 pa.array([times[often], *blank][:len(counts)], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "point", "shared", "times"])
+                ["doc_id", "n_shingles", "point", "text_key", "shared", "times"])
 
-    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, point bigint, shared array<bigint>, times array<bigint>")
+    return docs.select("doc_id", "text", _text_key()).mapInArrow(
+        run, "doc_id bigint, n_shingles bigint, point bigint, text_key bigint, shared array<bigint>, times array<bigint>")
 
 
-def _regions(docs: DataFrame, size: int, percent: int, last: np.ndarray, screen: np.ndarray | None) -> DataFrame:
-    """Each point's regions. With ``screen``, only regions marked there with the reach, and the point's text."""
+def _text_key() -> Column:
+    return F.xxhash64("text").alias("text_key")
+
+
+def _regions(docs: DataFrame, size: int, percent: int, last: np.ndarray) -> DataFrame:
+    """Each point's regions with its ``size`` and ``reach``; copies in other batches repeat them."""
     place = np.argsort(last)
     known = last[place]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, rows, points, sizes, reaches, regions = set(), [], [], [], [], []
-            for i, shingles in enumerate(W.shingle_sets(batch.column(0), size)):
+            seen, points, sizes, reaches, regions = set(), [], [], [], []
+            for shingles in W.shingle_sets(batch.column(0), size):
                 point = _point(shingles)
                 if point in seen or not len(shingles):
                     continue
                 seen.add(point)
                 n = len(shingles)
                 window = n - -(-percent * n // 100) + 1
-                reach = n - np.arange(window)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                     late = known[at] == shingles
                     shingles = np.concatenate([shingles[~late], last[np.sort(place[at[late]])]])
-                own = shingles[:window]
-                if screen is not None:
-                    slot = own >> np.uint64(64 - SCREEN_BITS)
-                    marked = (screen[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-                    own, reach = own[marked], reach[marked]
-                if len(own):
-                    rows.append(i)
-                    points.append(point)
-                    sizes.append(n)
-                    reaches.append(reach if screen is not None else (100 + percent) * reach >= 2 * percent * n)
-                    regions.append(own.view(np.int64))
-            if screen is not None:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(points, pa.int64()), pa.array(sizes, pa.int64()), pa.array(reaches, pa.list_(pa.int64())), pa.array(regions, pa.list_(pa.int64())),
-                    batch.column(0).take(pa.array(rows, pa.int64()))], ["point", "size", "reaches", "regions", "text"])
-            elif rows:
+                points.append(point)
+                sizes.append(n)
+                reaches.append(n - np.arange(window))
+                regions.append(shingles[:window].view(np.int64))
+            if points:
+                lengths = [len(r) for r in regions]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(regions)), pa.array(np.repeat(points, [len(r) for r in regions])),
-                    pa.array(np.concatenate(reaches))], ["region", "point", "home"])
+                    pa.array(np.concatenate(regions)), pa.array(np.repeat(points, lengths)),
+                    pa.array(np.repeat(sizes, lengths)), pa.array(np.concatenate(reaches))], ["region", "point", "size", "reach"])
 
-    return docs.select("text").mapInArrow(
-        run, "region bigint, point bigint, home boolean" if screen is None else
-        "point bigint, size bigint, reaches array<bigint>, regions array<bigint>, text string")
+    return docs.select("text").mapInArrow(run, "region bigint, point bigint, size bigint, reach bigint")
+
+
+def _shared_regions(regions: DataFrame, percent: int) -> DataFrame:
+    """The rows of regions that hold several points, one of them at home. Every region is shuffled once."""
+    whole = Window.partitionBy("region")
+    home = _may_link(F.col("size"), F.col("reach"), F.col("size"), F.col("reach"), percent)
+    return regions.select("*", F.min("point").over(whole).alias("low"), F.max("point").over(whole).alias("high"),
+                          F.max(home).over(whole).alias("home")).where("home AND low != high").select(*regions.columns).distinct()
 
 
-def _distances(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _texts_of(points: DataFrame, profiles: DataFrame, docs: DataFrame) -> DataFrame:
+    """``point`` and ``text`` of the given points, read from ``docs``.
+
+    A bit set of the wanted texts leaves the others out before anything is shuffled. Equal sets have the
+    same shingles, so any of their texts will do.
+    """
+    wanted = stored(profiles.join(points, "point", "left_semi").groupBy("point").agg(F.min("text_key").alias("text_key")), "wanted-texts")
+    slot = F.shiftrightunsigned("text_key", 64 - SCREEN_BITS)
+    bits = wanted.groupBy(F.shiftright(slot, 6).alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(text_key, {64 - SCREEN_BITS}) & 63 as int))")).alias("bits"))
+    screen = np.zeros(1 << (SCREEN_BITS - 6), np.uint64)
+    marked = bits.toPandas()  # at most 4 MB of bits
+    screen[marked["at"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64).view(np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - SCREEN_BITS)
+            yield batch.filter(pa.array((screen[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)))
+
+    found = docs.select(_text_key(), "text").mapInArrow(run, "text_key bigint, text string")
+    return found.join(wanted, "text_key").select("point", "text").dropDuplicates(["point"])
+
+
+def _distances(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``pivot``, ``point``, their Jaccard ``distance``, and whether they link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,9 +159,9 @@ def _distances(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
             yield pa.RecordBatch.from_arrays([pivot, point, pa.array(distance, pa.float64()), pa.array(linked, pa.bool_())],
                                              ["pivot", "point", "distance", "linked"])
 
-    # Stored pairs have a known size: where they are few, Spark sends them to the texts instead of shuffling texts.
     pairs = stored(pairs, "pairs")
-    pivots = pairs.select("pivot").distinct().join(texts.select(F.col("point").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    texts = stored(_texts_of(pairs.select("point").union(pairs.select("pivot")).distinct(), profiles, docs), "pair-texts")
+    pivots = texts.select(F.col("point").alias("pivot"), F.col("text").alias("pivot_text"))
     return pairs.join(texts, "point").join(pivots, "pivot").select("pivot", "point", "pivot_text", "text").mapInArrow(
         run, "pivot bigint, point bigint, distance double, linked boolean")
 
@@ -195,7 +218,7 @@ def _may_link(size: Column, reach: Column, other_size: Column, other_reach: Colu
     return percent * (size + other_size) <= (100 + percent) * F.least(reach, other_reach)
 
 
-def _link_regions(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
+def _link_regions(members: DataFrame, profiles: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Labels of all points that links within the regions join to others.
 
     The first rounds have one pivot per region, the same one in many regions, and mostly from its largest
@@ -222,7 +245,7 @@ def _link_regions(members: DataFrame, texts: DataFrame, size: int, percent: int)
         pairs = pairs.select("pivot", "point").distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["pivot", "point"], "left_anti")
-        found = stored(_distances(pairs, texts, size, percent), "distances")
+        found = stored(_distances(pairs, profiles, docs, size, percent), "distances")
         checked = found if checked is None else checked.unionAll(found)
         new = found.where("linked").select(F.col("pivot").alias("a"), F.col("point").alias("b"))
         if not new.isEmpty():
@@ -272,21 +295,8 @@ def _labelled_points(docs: DataFrame, size: int, percent: int) -> tuple[DataFram
               .groupBy("s.shared").agg(F.sum("s.times").alias("times")).orderBy(F.desc("times"), "shared").limit(MAX_LAST))
     last = np.array([r.shared for r in shared.collect()][::-1], np.int64).view(np.uint64)
 
-    pairs = _regions(docs, size, percent, last, None).groupBy("region").agg(
-        F.min("point").alias("low"), F.max("point").alias("high"), F.bool_or("home").alias("home")).where("home AND low != high")
-    slot = F.shiftrightunsigned("region", 64 - SCREEN_BITS)
-    bits = pairs.groupBy(F.shiftright(slot, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(region, {64 - SCREEN_BITS}) & 63 as int))")).alias("bits"))
-    screen = np.zeros(1 << (SCREEN_BITS - 6), np.uint64)
-    marked = bits.toPandas()  # at most 4 MB of bits
-    screen[marked["at"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64).view(np.uint64)
-
-    points = stored(_regions(docs, size, percent, last, screen), "region-points")
-    members = points.select(F.explode(F.arrays_zip("regions", "reaches")).alias("r"), "point", "size").select(
-        F.col("r.regions").alias("region"), "point", "size", F.col("r.reaches").alias("reach")).distinct()
-    # Copies of a point in other batches have the same shingles, so any of their texts will do.
-    texts = stored(points.select("point", "text").dropDuplicates(["point"]), "point-texts")
-    labels = _link_regions(members, texts, size, percent)
+    members = stored(_shared_regions(_regions(docs, size, percent, last), percent), "shared-regions")
+    labels = _link_regions(members, profiles, docs, size, percent)
     if labels is None:
         labels = docs.sparkSession.createDataFrame([], "node bigint, label bigint")
     return profiles, labels

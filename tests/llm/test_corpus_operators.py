@@ -77,6 +77,23 @@ def test_near_duplicate_groups_equal_brute_force(spark, odd_texts, monkeypatch,
         (len(s), g) for s, g in zip(sets, group)]
 
 
+def test_near_duplicates_read_only_the_texts_of_compared_sets(spark, monkeypatch):
+    kept = []
+
+    def stored(df, name):
+        table = keep(df, name)
+        kept.append(table.count() if "text" in table.columns else 0)
+        return table
+
+    keep = jaccard_join.stored
+    monkeypatch.setattr(jaccard_join, "stored", stored)
+    monkeypatch.setattr(jaccard_join, "SCREEN_BITS", 6)  # as full as with a very large corpus
+    texts = [" ".join(f"w{i}-{k}" for k in range(40)) for i in range(200)]
+    groups = jaccard_join.near_duplicate_groups(docs_of(spark, [*texts, texts[7] + " more"]))
+    assert [tuple(r) for r in groups.where("doc_id != component_id").select("doc_id", "component_id").collect()] == [(200, 7)]
+    assert max(kept) == 2
+
+
 def test_word_model_scores(spark, odd_texts):
     found = {r.doc_id: r for r in language_model.score_texts(docs_of(spark, odd_texts), F.col("doc_id") % 3 == 0).collect()}
     tokens = [WORD.findall(lower(t)) + [None] for t in odd_texts]
