@@ -8,11 +8,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gridlens.llm import (decontamination, jaccard_join, language_model, license_scan, line_dedup, packing, passages,
                           personal_data, quality_rules, warc)
+from gridlens.llm.storage import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id bigint, text string, source string, kept string"
@@ -141,6 +143,18 @@ def test_every_pair_of_a_large_corpus_counts(spark):
     assert all(math.isclose(found[i], score, rel_tol=1e-9) for i, score in enumerate(scores))
 
 
+def test_word_model_keeps_blocks_compressed(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(language_model, "stored", lambda df, name, **how: tables.setdefault(name, stored(df, name, **how)))
+    texts = [" ".join(f"w{i % 50}" for i in range(200_000))] * 3
+    assert language_model.score_texts(docs_of(spark, texts), F.lit(False)).count() == 3
+    # In memory, 600,003 tokens would take over 2 MB as plain numbers, and their pairs' counts 8 bytes each.
+    assert tables["token-blocks"].agg(F.sum(F.length("codes"))).first()[0] < 100_000
+    assert dict(tables["pair-counts"].dtypes)["times"] == dict(tables["known-words"].dtypes)["c"] == "binary"
+    for values in [[], [0], [-1, 1 << 40, 7]]:
+        assert language_model.unpacked(language_model.packed(np.array(values, np.int64))).tolist() == values
+
+
 def test_archives_round_trip(spark, tmp_path):
     # Payloads that look like records, made up for the test.
     pages = [None, "", "a", "a", "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n", "WARC/1.1\r\n" * 30, "é"]
