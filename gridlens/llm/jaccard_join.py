@@ -14,6 +14,10 @@ its partners within 0.5, so points between 0.25 and 0.5 go to both sides and no
 recursion ends at regions where few points are at home or few lie outside the largest group: each of
 those is a pivot. Points of one group need no comparison, nor do points that only a window brought
 together, so thousands of near copies, or of texts around one passage, end after a few rounds.
+
+Each set has a sketch: one bit per slot, flipped by every shingle that falls into it. Two sets differ
+in at least as many shingles as their sketches do in bits. Most pairs that do not link show it there,
+so texts are read only for pairs that link or nearly do.
 """
 
 from __future__ import annotations
@@ -51,26 +55,44 @@ def _point(shingles: np.ndarray) -> int:
     return int(np.sum(W.mix(shingles + np.uint64(len(shingles))), dtype=np.uint64).view(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Whether each slot holds an odd number of the shingles; two to four slots per shingle, a power of two."""
+    slots = 1 << max(3, (2 * len(shingles) - 1).bit_length())
+    held = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((held & 1).astype(np.uint8)).tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """A number of shingles that the sets of two sketches differ in at least."""
+    a, b = (np.frombuffer(x, np.uint8) for x in (a, b))
+    n = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, n)) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
-    """Set size, point and text key of every row; shingles that several points of a batch hold ride along."""
+    """Set size, point, sketch and text key of every row; shingles that several points of a batch hold ride along."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, points, sets = [], [], {}
+            counts, points, sketches, sets = [], [], [], {}
             for shingles in W.shingle_sets(batch.column(1), size):
                 counts.append(len(shingles))
                 points.append(_point(shingles))
+                sketches.append(_sketch(shingles))
                 sets.setdefault(points[-1], shingles)
             key, times = np.unique(np.concatenate([*sets.values(), np.zeros(0, np.uint64)]), return_counts=True)
             often = times >= MIN_SETS_IN_BATCH
             blank = [None] * (len(counts) - 1)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(counts, pa.int64()), pa.array(points, pa.int64()), batch.column(2),
+                batch.column(0), pa.array(counts, pa.int64()), pa.array(points, pa.int64()),
+                pa.array(sketches, pa.binary()), batch.column(2),
                 pa.array([key[often].view(np.int64), *blank][:len(counts)], pa.list_(pa.int64())),
                 pa.array([times[often], *blank][:len(counts)], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "point", "text_key", "shared", "times"])
+                ["doc_id", "n_shingles", "point", "sketch", "text_key", "shared", "times"])
 
     return docs.select("doc_id", "text", _text_key()).mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, point bigint, text_key bigint, shared array<bigint>, times array<bigint>")
+        run, "doc_id bigint, n_shingles bigint, point bigint, sketch binary, text_key bigint, shared array<bigint>, "
+             "times array<bigint>")
 
 
 def _text_key() -> Column:
@@ -140,8 +162,29 @@ def _texts_of(points: DataFrame, profiles: DataFrame, docs: DataFrame) -> DataFr
     return found.join(wanted, "text_key").select("point", "text").dropDuplicates(["point"])
 
 
+def _sketched(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` with the least ``distance`` that their sketches allow, and whether they ``may_link``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column(2).to_numpy()
+            apart = np.array([_least_difference(a.as_py(), b.as_py()) for a, b in zip(*batch.columns[3:])], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(2 * apart / (total + apart)),
+                 pa.array(100 * (total - apart) >= percent * (total + apart))], ["pivot", "point", "distance", "may_link"])
+
+    points = pairs.select("point").union(pairs.select("pivot")).distinct()
+    sketches = profiles.join(points, "point", "left_semi").select("point", "n_shingles", "sketch").dropDuplicates(["point"])
+    pivots = sketches.toDF("pivot", "n_pivot", "pivot_sketch")
+    return pairs.join(sketches, "point").join(pivots, "pivot").select(
+        "pivot", "point", F.col("n_shingles") + F.col("n_pivot"), "sketch", "pivot_sketch").mapInArrow(
+        run, "pivot bigint, point bigint, distance double, may_link boolean")
+
+
 def _distances(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``pivot``, ``point``, their Jaccard ``distance``, and whether they link."""
+    """``pivot``, ``point``, their Jaccard ``distance``, and whether they link.
+
+    Pairs whose sketches rule a link out have the least distance that these allow.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pivot, point, pivot_text, text = batch.columns
@@ -159,11 +202,13 @@ def _distances(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, size: int
             yield pa.RecordBatch.from_arrays([pivot, point, pa.array(distance, pa.float64()), pa.array(linked, pa.bool_())],
                                              ["pivot", "point", "distance", "linked"])
 
-    pairs = stored(pairs, "pairs")
+    sketched = stored(_sketched(stored(pairs, "pairs"), profiles, percent), "sketched-pairs")
+    apart = sketched.where("NOT may_link").select("pivot", "point", "distance", F.lit(False).alias("linked"))
+    pairs = sketched.where("may_link").select("pivot", "point")
     texts = stored(_texts_of(pairs.select("point").union(pairs.select("pivot")).distinct(), profiles, docs), "pair-texts")
     pivots = texts.select(F.col("point").alias("pivot"), F.col("text").alias("pivot_text"))
     return pairs.join(texts, "point").join(pivots, "pivot").select("pivot", "point", "pivot_text", "text").mapInArrow(
-        run, "pivot bigint, point bigint, distance double, linked boolean")
+        run, "pivot bigint, point bigint, distance double, linked boolean").unionAll(apart)
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -190,8 +235,8 @@ def _labelled(members: DataFrame, labels: DataFrame | None, percent: int) -> Dat
 
     Points that reach too little for the smallest set of another group are left out. Every link between
     groups has a point at home and a point outside the region's largest group. ``to_meet`` marks the
-    points of whichever kind is rarer in the region, and ``n_to_meet`` counts them. Regions with the
-    same points are kept once.
+    points of whichever kind is rarer in the region, and ``n_to_meet`` counts them. Of regions with the
+    same points, the first in the common order is kept: there all of them reach furthest.
     """
     known = members.join(labels.withColumnRenamed("node", "point"), "point", "left") if labels else (
         members.withColumn("label", F.lit(None).cast("long")))
@@ -203,10 +248,11 @@ def _labelled(members: DataFrame, labels: DataFrame | None, percent: int) -> Dat
     home = _may_link(F.col("size"), F.col("reach"), F.col("size"), F.col("reach"), percent)
     groups = known.groupBy("region", "label").agg(
         F.count("*").alias("n"), F.count_if(home).alias("at_home"),
-        F.sum(F.xxhash64("point", "reach").cast("decimal(38,0)")).alias("points"))
+        F.sum("reach").alias("reach"), F.sum(F.xxhash64("point").cast("decimal(38,0)")).alias("points"))
     mixed = (groups.groupBy("region").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n"),
-                                          F.sum("at_home").alias("at_home"), F.sum("points").alias("points"))
-             .where("n > most.n AND at_home > 0").groupBy("n", "points").agg(F.min(F.struct("region", "most", "at_home")).alias("r"))
+                                          F.sum("at_home").alias("at_home"), F.sum("reach").alias("reach"), F.sum("points").alias("points"))
+             .where("n > most.n AND at_home > 0").groupBy("n", "points").agg(
+                 F.max(F.struct("reach", "region", "most", "at_home")).alias("r"))
              .select("r.region", F.col("r.most.label").alias("main"), "r.at_home", (F.col("n") - F.col("r.most.n")).alias("others")))
     return stored(known.join(mixed, "region").select(
         "region", "point", "size", "reach", "label", F.least("at_home", "others").alias("n_to_meet"),

@@ -96,6 +96,32 @@ def test_near_duplicates_read_only_the_texts_of_compared_sets(spark, monkeypatch
     assert max(kept) == 2
 
 
+def test_near_duplicates_compare_few_texts_and_regions(spark, monkeypatch):
+    rows = {}
+
+    def stored(df, name):
+        table = keep(df, name)
+        rows.setdefault(name, []).append(table.count())
+        return table
+
+    keep = jaccard_join.stored
+    monkeypatch.setattr(jaccard_join, "stored", stored)
+    # Neighbours share a passage but far too little to link; the last text is a near copy of the first.
+    texts = [" ".join([f"p{i // 2}-{k}" for k in range(40)] + [f"w{i}-{k}" for k in range(60)]) for i in range(40)]
+    groups = jaccard_join.near_duplicate_groups(docs_of(spark, [*texts, texts[0] + " more"]))
+    assert [tuple(r) for r in groups.where("doc_id != component_id").select("doc_id", "component_id").collect()] == [(40, 0)]
+    assert sum(rows["pairs"]) > 2 and max(rows["pair-texts"]) == 2
+    assert max(rows["mixed-regions"]) <= 2 * 21 + 3
+
+
+def test_sketches_never_exceed_the_difference():
+    rng = np.random.default_rng(3)
+    for n, m, common in [(0, 5, 0), (1, 1, 1), (40, 300, 30), (300, 310, 280), (5000, 5000, 100)]:
+        keys = rng.integers(0, 1 << 63, n + m - common).astype(np.uint64)
+        least = jaccard_join._least_difference(*map(jaccard_join._sketch, (keys[:n], keys[n - common:])))
+        assert 0.3 * (n + m - 2 * common) - 2 <= least <= n + m - 2 * common if n > 40 else least <= n + m - 2 * common
+
+
 def test_word_model_scores(spark, odd_texts):
     found = {r.doc_id: r for r in language_model.score_texts(docs_of(spark, odd_texts), F.col("doc_id") % 3 == 0).collect()}
     tokens = [WORD.findall(lower(t)) + [None] for t in odd_texts]
